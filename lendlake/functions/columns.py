@@ -19,9 +19,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def simple_lower(c: str | Column) -> Column:
+    """Lower-casing one character at a time.
+
+    Spark's ``lower`` follows Java, which lower-cases a word-final capital
+    sigma to the final form and a dotted capital I to two characters; the
+    library's keys use the simple, context-free mapping of each character.
+    """
+    return F.lower(F.translate(col(c), "\u03a3\u0130", "\u03c3i"))
+
+
 def norm(c: str | Column) -> Column:
     """Comparison form of a title, author or email: lower-cased, trailing spaces removed."""
-    return F.lower(F.rtrim(col(c)))
+    return simple_lower(F.rtrim(col(c)))
 
 
 def full_name(first: str | Column = "first_name", last: str | Column = "last_name") -> Column:
@@ -145,4 +155,4 @@ def title_matches(title: str | Column, term: str | None) -> Column:
         return F.lit(False)
     if term == "":
         return col(title).isNotNull()
-    return F.lower(col(title)).rlike(like_pattern_regex(term.lower()))
+    return simple_lower(col(title)).rlike(like_pattern_regex(term.lower()))

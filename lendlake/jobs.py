@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import reports
+from lendlake.plans import fines, reports, trends
 from lendlake.sources.tables import Library
 
 
@@ -61,3 +61,137 @@ def available_copy_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_member_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.archived_member_lookup(_lib(spark, folder))
+
+
+# -- circulation analytics -----------------------------------------------------
+
+
+def monthly_circulation_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_circulation_by_type(_lib(spark, folder))
+
+
+def top_titles_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.top_titles_by_month(_lib(spark, folder))
+
+
+def copy_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.copy_utilisation(_lib(spark, folder))
+
+
+def member_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.member_activity_summary(_lib(spark, folder))
+
+
+def late_return_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.late_return_rate_by_type(_lib(spark, folder))
+
+
+def late_days_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.late_days_histogram(_lib(spark, folder))
+
+
+def copy_status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.copy_status_conflicts(_lib(spark, folder))
+
+
+def loans_after_departure(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.loans_after_departure(_lib(spark, folder))
+
+
+def dormant_members(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.dormant_members(_lib(spark, folder))
+
+
+def collection_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.collection_profile(_lib(spark, folder))
+
+
+def lost_copies_with_open_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.lost_copies_with_open_loans(_lib(spark, folder))
+
+
+def overdue_notices(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.overdue_notices(_lib(spark, folder))
+
+
+def duplicate_catalogue_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.duplicate_catalogue_titles(_lib(spark, folder))
+
+
+def title_demand_vs_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.title_demand_vs_copies(_lib(spark, folder))
+
+
+def borrowing_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.borrowing_by_age_band(_lib(spark, folder))
+
+
+def join_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.join_cohort_activity(_lib(spark, folder))
+
+
+def weekday_loan_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weekday_loan_profile(_lib(spark, folder))
+
+
+def members_sharing_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.members_sharing_contacts(_lib(spark, folder))
+
+
+def open_loans_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.open_loans_month_end(_lib(spark, folder))
+
+
+def weeding_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weeding_candidates(_lib(spark, folder))
+
+
+# -- fines and ledger ------------------------------------------------------------
+
+
+def member_fine_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.member_fine_statement(_lib(spark, folder))
+
+
+def outstanding_fines_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.outstanding_fines_aging(_lib(spark, folder))
+
+
+def repeat_fines(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.repeat_fines(_lib(spark, folder))
+
+
+def overpaid_fines(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.overpaid_fines(_lib(spark, folder))
+
+
+def cross_member_repayments(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.cross_member_repayments(_lib(spark, folder))
+
+
+def repayments_before_return(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.repayments_before_return(_lib(spark, folder))
+
+
+def fee_income_by_method_month(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.fee_income_by_method_month(_lib(spark, folder))
+
+
+def assess_late_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.assess_late_fees(_lib(spark, folder))
+
+
+def backfill_missing_fines(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.backfill_missing_fines(_lib(spark, folder))
+
+
+def rebuild_fines_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.rebuild_fines_from_ledger(_lib(spark, folder))
+
+
+def rebuild_fines_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.rebuild_fines_cumulative(_lib(spark, folder))
+
+
+def fine_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.fine_ledger_reconciliation(_lib(spark, folder))
