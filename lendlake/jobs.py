@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import fines, reports, trends
+from lendlake.plans import fines, quality, reports, trends
 from lendlake.sources.tables import Library
 
 
@@ -195,3 +195,39 @@ def rebuild_fines_cumulative(spark: SparkSession, folder: str) -> DataFrame:
 
 def fine_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return fines.fine_ledger_reconciliation(_lib(spark, folder))
+
+
+# -- data quality ------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_lib(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_keys(_lib(spark, folder))
+
+
+def check_unique_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_emails(_lib(spark, folder))
+
+
+def check_email_format(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_email_format(_lib(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_lib(spark, folder))
+
+
+def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_value_bounds(_lib(spark, folder))
+
+
+def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_audit(_lib(spark, folder))
+
+
+def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of rows read, kept and set aside per state table."""
+    return quality.load_snapshot(spark, folder).summary
