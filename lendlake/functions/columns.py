@@ -80,7 +80,7 @@ def iso_date(text: str | Column) -> Column:
     """Date from text written as YYYY-MM-DD after trimming spaces; null otherwise."""
     t = F.trim(col(text))
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(t, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def type_name(c: str | Column = "item_type_id") -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import fines, quality, reports, trends
+from lendlake.plans import catalogue, circulation, fines, membership, quality, reports, trends
 from lendlake.sources.tables import Library
 
 
@@ -231,3 +231,40 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of rows read, kept and set aside per state table."""
     return quality.load_snapshot(spark, folder).summary
+
+
+# -- batch changes ---------------------------------------------------------------
+# Each returns the operator's per-request result; the new state tables and the
+# rejected requests are on the operator's Outcome.
+
+
+def ingest_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.ingest_copies(_lib(spark, folder)).result
+
+
+def ingest_members(spark: SparkSession, folder: str) -> DataFrame:
+    return membership.ingest_members(_lib(spark, folder)).result
+
+
+def apply_member_updates(spark: SparkSession, folder: str) -> DataFrame:
+    return membership.apply_member_updates(_lib(spark, folder)).result
+
+
+def member_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return membership.member_snapshot_as_of(_lib(spark, folder))
+
+
+def remove_members(spark: SparkSession, folder: str) -> DataFrame:
+    return membership.remove_members(_lib(spark, folder)).result
+
+
+def process_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation.process_checkouts(_lib(spark, folder)).result
+
+
+def process_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation.process_returns(_lib(spark, folder)).result
+
+
+def process_repayments(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation.process_repayments(_lib(spark, folder)).result

@@ -70,3 +70,35 @@ def earliest_per_key(df: DataFrame, key: Sequence[str], order: str = "seq",
 def split(df: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Accepted (null reason) and rejected rows."""
     return df.where(F.col(reason).isNull()), df.where(F.col(reason).isNotNull())
+
+
+class Outcome:
+    """What a batch change operator produces.
+
+    ``result`` has one row per distinct request (or the changed table, as the
+    operator documents); ``tables`` holds the new state tables by name;
+    ``rejected`` holds the rejected requests with their ``reason``.
+    """
+
+    def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame):
+        self.result = result
+        self.tables = tables
+        self.rejected = rejected
+
+    def write(self, folder: str, name: str) -> None:
+        """Writes the new tables as ``<folder>/<table>.parquet`` and the rejected
+        requests as ``<folder>/rejected/<name>``.  ``folder`` must be new."""
+        base = folder.rstrip("/")
+        for table, df in self.tables.items():
+            df.write.mode("errorifexists").parquet(f"{base}/{table}.parquet")
+        self.rejected.write.mode("errorifexists").parquet(f"{base}/rejected/{name}")
+
+
+def earliest_where(df: DataFrame, key: Sequence[str], cond: Column, flag: str, order: str = "seq") -> DataFrame:
+    """Adds boolean ``flag``: ``cond`` holds and the row has the lowest ``order``
+    among rows of its key for which ``cond`` holds."""
+    marked = df.withColumn("_cand", F.coalesce(cond, F.lit(False)))
+    cand = marked.where(F.col("_cand"))
+    out = earliest_per_key(cand.select(*key, order), key, order, flag)
+    return (marked.join(out.select(order, flag), order, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_cand"))
