@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import catalogue, circulation, fines, membership, quality, reports, trends
-from lendlake.sources.tables import Library
+from lendlake.plans import catalogue, circulation, daily_run, fines, membership, quality, reports, trends
+from lendlake.sources.tables import Library, work_dir
 
 
 def _lib(spark: SparkSession, folder: str) -> Library:
@@ -268,3 +268,8 @@ def process_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def process_repayments(spark: SparkSession, folder: str) -> DataFrame:
     return circulation.process_repayments(_lib(spark, folder)).result
+
+
+def daily_circulation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, or resumes, the day's batches below the session's shared work folder."""
+    return daily_run.daily_circulation_run(_lib(spark, folder), f"{work_dir(spark)}/daily_circulation_run")
