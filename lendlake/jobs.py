@@ -7,16 +7,51 @@ the operator itself to pass other parameters or tables derived in Spark.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import catalogue, circulation, daily_run, fines, membership, quality, reports, trends
 from lendlake.sources.tables import Library, work_dir
+from lendlake.streaming import circulation_streams, request_streams
+from lendlake.streaming.micro_batches import BatchLog, request_stream
 
 
 def _lib(spark: SparkSession, folder: str) -> Library:
     return Library.open(spark, folder)
 
 
+# Bumped whenever the stored stream state changes shape, so old state is never reused.
+STATE_VERSION = "1"
+
+
+def _state_root(spark: SparkSession, folder: str, job: str) -> str:
+    """Where a streaming job over ``folder`` keeps its state in the shared work folder.
+
+    The same folder always maps to the same place, so running the job again
+    resumes from its checkpoint instead of starting over.
+    """
+    key = hashlib.sha1(f"{STATE_VERSION}:{folder.rstrip('/')}".encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/streams/{job}/{key}"
+
+
+def _collected(spark: SparkSession, folder: str, name: str) -> BatchLog:
+    source = request_stream(spark, folder, name)
+    return request_streams.collect_requests(source, _state_root(spark, folder, f"collect_{name}"))
+
+
+def _checkout_log(spark: SparkSession, folder: str) -> BatchLog:
+    source = request_stream(spark, folder, "checkout_requests")
+    return circulation_streams.stream_checkouts(_lib(spark, folder), source,
+                                                _state_root(spark, folder, "stream_checkouts"))
+
+
+def _return_log(spark: SparkSession, folder: str) -> BatchLog:
+    source = request_stream(spark, folder, "return_requests")
+    return circulation_streams.stream_returns(_lib(spark, folder), source,
+                                              _state_root(spark, folder, "stream_returns"))
+
+
 # -- desk reports --------------------------------------------------------------
 
 def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,3 +308,53 @@ def process_repayments(spark: SparkSession, folder: str) -> DataFrame:
 def daily_circulation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, or resumes, the day's batches below the session's shared work folder."""
     return daily_run.daily_circulation_run(_lib(spark, folder), f"{work_dir(spark)}/daily_circulation_run")
+
+
+# -- streams -----------------------------------------------------------------------
+# Each reads its request table as a stream until all of it is processed and
+# returns the result as it stands after the whole table.
+
+
+def stream_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation_streams.checkout_results(_checkout_log(spark, folder))
+
+
+def stream_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation_streams.return_results(_return_log(spark, folder))
+
+
+def stream_repayments(spark: SparkSession, folder: str) -> DataFrame:
+    lib = _lib(spark, folder)
+    source = request_stream(spark, folder, "payment_requests")
+    log = circulation_streams.stream_repayments(lib, source, _state_root(spark, folder, "stream_repayments"))
+    return circulation_streams.repayment_fines(lib, log)
+
+
+def daily_checkout_counts(spark: SparkSession, folder: str) -> DataFrame:
+    log = _collected(spark, folder, "checkout_requests")
+    return request_streams.daily_checkout_counts(request_streams.distinct_requests_of(log, "checkout_requests"))
+
+
+def weekly_active_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    log = _collected(spark, folder, "checkout_requests")
+    return request_streams.weekly_active_borrowers(request_streams.distinct_requests_of(log, "checkout_requests"))
+
+
+def desk_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    log = _collected(spark, folder, "checkout_requests")
+    return request_streams.desk_sessions(request_streams.distinct_requests_of(log, "checkout_requests"))
+
+
+def dedupe_request_streams(spark: SparkSession, folder: str) -> DataFrame:
+    frames = [request_streams.deduplicated(_collected(spark, folder, n), n)
+              for n in ("checkout_requests", "return_requests", "payment_requests")]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return request_streams.late_arrivals(_lib(spark, folder))
+
+
+def open_loans_running(spark: SparkSession, folder: str) -> DataFrame:
+    return request_streams.open_loans_running(_lib(spark, folder), _checkout_log(spark, folder),
+                                              _return_log(spark, folder))

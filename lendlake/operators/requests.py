@@ -77,13 +77,16 @@ class Outcome:
 
     ``result`` has one row per distinct request (or the changed table, as the
     operator documents); ``tables`` holds the new state tables by name;
-    ``rejected`` holds the rejected requests with their ``reason``.
+    ``rejected`` holds the rejected requests with their ``reason``;
+    ``added`` holds just the rows the batch created, by kind.
     """
 
-    def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame):
+    def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame,
+                 added: dict[str, DataFrame] | None = None):
         self.result = result
         self.tables = tables
         self.rejected = rejected
+        self.added = added or {}
 
     def write(self, folder: str, name: str) -> None:
         """Writes the new tables as ``<folder>/<table>.parquet`` and the rejected

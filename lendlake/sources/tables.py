@@ -85,13 +85,11 @@ def work_dir(spark: SparkSession) -> str:
     Jobs that must survive a lost executor or a restart write their state
     there.  The setting belongs to the cluster; it is never invented here.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        conf = jdir.get() if jdir.isDefined() else None
-    if not conf:
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    if not folder:
         raise ValueError("set spark.checkpoint.dir to a shared folder for job state")
-    return conf.rstrip("/")
+    return folder.rstrip("/")
 
 
 def new_run_dir(base: str, label: str) -> str:
