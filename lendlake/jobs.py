@@ -11,7 +11,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import catalogue, circulation, daily_run, fines, membership, quality, reports, trends
+from lendlake.plans import (catalogue, circulation, daily_run, estimates, fines, links, membership, quality,
+                            reports, trends)
 from lendlake.sources.tables import Library, work_dir
 from lendlake.streaming import circulation_streams, request_streams
 from lendlake.streaming.micro_batches import BatchLog, request_stream
@@ -358,3 +359,30 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def open_loans_running(spark: SparkSession, folder: str) -> DataFrame:
     return request_streams.open_loans_running(_lib(spark, folder), _checkout_log(spark, folder),
                                               _return_log(spark, folder))
+
+
+# -- estimates and links -------------------------------------------------------------
+
+
+def approx_distinct_borrowers_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_borrowers_per_title(_lib(spark, folder))
+
+
+def approx_loan_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_loan_length_quantiles(_lib(spark, folder))
+
+
+def heavy_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.heavy_borrowers(_lib(spark, folder))
+
+
+def sample_loans_for_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sample_loans_for_audit(_lib(spark, folder))
+
+
+def household_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return links.household_clusters(_lib(spark, folder))
+
+
+def overlapping_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return links.overlapping_loans(_lib(spark, folder))
