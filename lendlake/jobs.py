@@ -11,8 +11,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import (catalogue, circulation, daily_run, estimates, fines, links, membership, quality,
-                            reports, trends)
+from lendlake.plans import (catalogue, circulation, daily_run, estimates, fines, links, membership, models,
+                            quality, reports, trends)
 from lendlake.sources.tables import Library, work_dir
 from lendlake.streaming import circulation_streams, request_streams
 from lendlake.streaming.micro_batches import BatchLog, request_stream
@@ -386,3 +386,23 @@ def household_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_loans(spark: SparkSession, folder: str) -> DataFrame:
     return links.overlapping_loans(_lib(spark, folder))
+
+
+# -- models ------------------------------------------------------------------------
+
+
+def late_return_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores open loans; the model, its cut-off and hold-out AUC are saved in the work folder."""
+    return models.late_return_risk(_lib(spark, folder), save_to=f"{work_dir(spark)}/models/late_return_risk")
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.weekly_demand_forecast(_lib(spark, folder))
+
+
+def title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.title_recommendations(_lib(spark, folder))
+
+
+def member_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.member_segments(_lib(spark, folder))
