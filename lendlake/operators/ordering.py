@@ -12,47 +12,64 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per range; a range is sorted inside one task.
 ROWS_PER_RANGE = 2_000_000
 
 
-def _with_range(df: DataFrame, order_col: str, rows: int, rows_per_range: int) -> DataFrame:
-    """Adds ``_range``: contiguous ranges of ``order_col`` of about ``rows_per_range`` rows."""
+def _splits(basis: DataFrame, order_col: str, rows_per_range: int) -> list[float] | None:
+    """Range boundaries of ``order_col`` with about ``rows_per_range`` rows each,
+    or None when one range holds everything."""
+    rows = basis.count()
     ranges = max(1, math.ceil(rows / rows_per_range))
     if ranges == 1:
-        return df.withColumn("_range", F.lit(0.0))
+        return None
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
-    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+    cuts = basis.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
+    return [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+
+
+def _with_range(df: DataFrame, order_col: str, splits: list[float] | None) -> DataFrame:
+    if splits is None:
+        return df.withColumn("_range", F.lit(0.0))
     bucketed = df.withColumn("_order_d", F.col(order_col).cast("double"))
     out = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range",
                      handleInvalid="keep").transform(bucketed)
     return out.drop("_order_d")
 
 
-def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str,
-               rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... in ascending ``order_col``, with no gaps.
+def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str, where: Column | None = None,
+               ranges_from: DataFrame | None = None, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Numbers rows ``start``, ``start + 1``, ... in ascending ``order_col``, with no gaps.
 
-    ``order_col`` must be unique.  The result depends only on the values,
-    never on partitioning, so a recomputed task yields the same ids.
+    With ``where``, only rows meeting it are numbered and the others get a
+    null id, so accepted requests are numbered in place.  The ranges are
+    chosen from ``ranges_from`` (a cheap superset of the order values, such
+    as the raw request column) or else from ``df`` itself.  ``order_col``
+    must be unique.  The ids depend only on the values, never on
+    partitioning, so a recomputed task yields the same ids.
     """
-    rows = df.count()
-    ranged = _with_range(df, order_col, rows, rows_per_range)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    splits = _splits(df if ranges_from is None else ranges_from.select(order_col), order_col, rows_per_range)
+    flag = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
+    ranged = _with_range(df, order_col, splits).withColumn("_take", flag)
+    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum(F.when(F.col("_take"), 1).otherwise(0)).over(within)
+    if splits is None:
+        return (ranged.withColumn(id_col, F.when(F.col("_take"), (F.lit(start) + running - 1).cast("long")))
+                .drop("_range", "_take"))
+    sizes = ranged.where(F.col("_take")).groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_n")
-    within = Window.partitionBy("_range").orderBy(order_col)
-    return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(within) - 1)
-                        .cast("long"))
-            .drop("_range", "_offset"))
+    # One offset row per range: at most len(splits) rows, so broadcasting it is bounded.
+    return (ranged.join(F.broadcast(offsets), "_range", "left")
+            .withColumn(id_col, F.when(F.col("_take"),
+                                       (F.lit(start) + F.col("_offset") + running - 1).cast("long")))
+            .drop("_range", "_offset", "_take"))
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -61,15 +78,17 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
 
     Null for the first row.  ``order_col`` must be unique.
     """
-    rows = df.count()
-    ranged = _with_range(df, order_col, rows, rows_per_range)
+    splits = _splits(df.select(order_col), order_col, rows_per_range)
+    ranged = _with_range(df, order_col, splits)
+    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.max(value_col).over(within)
+    if splits is None:
+        return ranged.withColumn(out_col, local).drop("_range")
     range_max = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
     carry = range_max.withColumn(
         "_carry",
         F.max("_range_max").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
     ).drop("_range_max")
-    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.max(value_col).over(within)
     return (ranged.join(F.broadcast(carry), "_range")
             .withColumn(out_col, F.greatest(local, F.col("_carry")))
             .drop("_range", "_carry"))

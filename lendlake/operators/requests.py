@@ -99,9 +99,16 @@ class Outcome:
 
 def earliest_where(df: DataFrame, key: Sequence[str], cond: Column, flag: str, order: str = "seq") -> DataFrame:
     """Adds boolean ``flag``: ``cond`` holds and the row has the lowest ``order``
-    among rows of its key for which ``cond`` holds."""
-    marked = df.withColumn("_cand", F.coalesce(cond, F.lit(False)))
-    cand = marked.where(F.col("_cand"))
-    out = earliest_per_key(cand.select(*key, order), key, order, flag)
-    return (marked.join(out.select(order, flag), order, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_cand"))
+    among rows of its key for which ``cond`` holds.
+
+    The minimum per key is a partial aggregate; the join back is on
+    (key, order), so the rows of a very popular key spread over many tasks.
+    """
+    key = list(key)
+    present = F.coalesce(cond, F.lit(False))
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    firsts = (df.where(present).groupBy(*key).agg(F.min(order).alias("_min_order"))
+              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "_min_order"))
+    on = [df[k] == firsts[f"_k{i}"] for i, k in enumerate(key)] + [df[order] == firsts["_min_order"]]
+    return df.join(firsts, on, "left").select(df["*"], firsts["_min_order"].isNotNull().alias(flag))

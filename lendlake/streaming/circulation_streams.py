@@ -55,7 +55,8 @@ def stream_checkouts(lib: Library, source: DataFrame, root: str) -> BatchLog:
                   .withColumn("item_status_id", F.when(F.col("_lent"), F.lit(S.ON_LOAN))
                               .otherwise(F.col("item_status_id"))).drop("_lent"))
         screened = circulation.screen_checkouts(reqs, lib.members, copies)
-        out = circulation.grant_checkouts(screened, lib.loans, copies, max_of(granted, "loan_id", base_loan) + 1)
+        out = circulation.grant_checkouts(screened, lib.loans, copies, max_of(granted, "loan_id", base_loan) + 1,
+                                          ranges_from=reqs)
         write_part(out.result, folder, "results")
         write_part(out.added["loans"], folder, "loans")
         write_part(out.rejected, folder, "rejected")
@@ -85,7 +86,7 @@ def stream_returns(lib: Library, source: DataFrame, root: str) -> BatchLog:
         raised = log.read("fines", S.OVERDUE_FINES)
         screened = circulation.screen_returns(reqs, lib.loans)
         out = circulation.settle_returns(screened, lib.loans, lib.copies, lib.overdue_fines,
-                                         max_of(raised, "overdue_fine_id", base_fine) + 1)
+                                         max_of(raised, "overdue_fine_id", base_fine) + 1, ranges_from=reqs)
         write_part(out.result, folder, "results")
         write_part(out.added["overdue_fines"], folder, "fines")
         write_part(out.added["returns"], folder, "returns")
@@ -123,7 +124,7 @@ def stream_repayments(lib: Library, source: DataFrame, root: str) -> BatchLog:
         posted = log.read("ledger", LEDGER_ROWS)
         screened = circulation.screen_payments(reqs, lib.members, lib.overdue_fines)
         out = circulation.post_payments(screened, lib.overdue_fines, lib.repayments,
-                                        max_of(posted, "repayment_id", base_id) + 1)
+                                        max_of(posted, "repayment_id", base_id) + 1, ranges_from=reqs)
         write_part(out.added["repayments"], folder, "ledger")
         write_part(out.rejected, folder, "rejected")
         write_part(_seen(reqs), folder, "seen")
