@@ -14,6 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -99,15 +100,15 @@ def late_return_risk_model(lib: Library, cutoff: dt.date = RISK_CUTOFF, save_to:
     under the ROC curve on returned loans taken from then on, and scores every
     open loan.  With ``save_to``, the model and a one-row table of its cut-off
     and hold-out AUC are saved in a new folder below it."""
-    feats = risk_features(lib)
+    feats = risk_features(lib).persist(StorageLevel.MEMORY_AND_DISK)
     returned = (feats.where(F.col("date_returned").isNotNull() & (F.col("date_returned") >= F.col("date_taken_out")))
                 .withColumn("label", (F.col("date_returned") > F.col("due_date")).cast("double")))
     train = returned.where(F.col("date_taken_out") < F.lit(cutoff))
     hold = returned.where(F.col("date_taken_out") >= F.lit(cutoff))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=_RISK_FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
+        VectorAssembler(inputCols=_RISK_FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=10, regParam=0.001,
+                           standardization=True),
     ])
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
@@ -119,8 +120,11 @@ def late_return_risk_model(lib: Library, cutoff: dt.date = RISK_CUTOFF, save_to:
         lib.spark.createDataFrame([(cutoff, float(auc))], "cutoff date, holdout_auc double") \
             .coalesce(1).write.parquet(f"{path}/metrics")
     open_loans = feats.where(F.col("date_returned").isNull())
+    # Open loans are few; checkpointing their scores cuts the lineage so the
+    # cached features can be released before returning.
     scores = model.transform(open_loans).select(
-        "loan_id", vector_to_array("probability")[1].alias("late_probability"))
+        "loan_id", vector_to_array("probability")[1].alias("late_probability")).checkpoint()
+    feats.unpersist()
     return RiskModel(model, cutoff, float(auc), path, scores)
 
 
@@ -276,11 +280,13 @@ def member_features(lib: Library, as_of: dt.date = STATE_DAY) -> DataFrame:
 
 def member_segments(lib: Library, k: int = 5, seed: int = 11) -> DataFrame:
     """Five borrower segments by k-means on standardised features."""
-    feats = member_features(lib)
+    feats = member_features(lib).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=_SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=20),
     ])
     model = pipeline.fit(feats)
-    return model.transform(feats).select("member_id", F.col("segment").cast("int"))
+    segments = model.transform(feats).select("member_id", F.col("segment").cast("int")).checkpoint()
+    feats.unpersist()
+    return segments

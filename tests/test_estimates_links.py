@@ -23,6 +23,14 @@ def test_distinct_borrowers_within_error(spark, request, scale):
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
+def test_distinct_borrowers_sketch_option(spark, medium):
+    lib = Library.open(spark, medium)
+    got = {(r[0], r[1]): r[3] for r in estimates.approx_distinct_borrowers_per_title(lib, sketch_rsd=0.01).collect()}
+    exact = {(r[0], r[1]): r[3] for r in estimates.approx_distinct_borrowers_per_title(lib).collect()}
+    errs = [abs(got[k] - exact[k]) / exact[k] for k in exact]
+    assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_quantile_ranks_within_one_percent(spark, request, scale):
     folder = request.getfixturevalue(scale)
