@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,12 +64,40 @@ def weekly_active_borrowers(requests: DataFrame) -> DataFrame:
                     "members", "requests"))
 
 
-def desk_sessions(requests: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per member, requests less than ``gap`` apart form one desk visit."""
-    return (requests.groupBy("member_id", F.session_window("requested_at", gap).alias("s"))
-            .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("requests"))
-            .select("member_id", "session_start", "session_end", "requests"))
+def desk_sessions(requests: DataFrame, gap_minutes: int = 30, block: str = "1 hour") -> DataFrame:
+    """Per member, requests less than ``gap_minutes`` apart form one desk visit.
+
+    Sessions are found per (member, time block) with ``session_window``, so a
+    very busy member is spread over many tasks.  Only a block's first and
+    last session can continue across the block edge; those edge sessions (at
+    most two per block) are chained per member in time order and merged when
+    the next one starts less than the gap after the previous one ends.
+    """
+    # session_window also joins a request exactly one gap after the previous
+    # one; timestamps are in microseconds, so one microsecond less gives
+    # "less than the gap".
+    gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
+    blocked = requests.withColumn("_block", F.window("requested_at", block).start)
+    local = (blocked.groupBy("member_id", "_block", F.session_window("requested_at", gap).alias("s"))
+             .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
+                  F.count(F.lit(1)).alias("requests")))
+    edges = local.groupBy("member_id", "_block").agg(F.min("session_start").alias("_first"),
+                                                     F.max("session_end").alias("_last"))
+    tagged = (local.join(edges, ["member_id", "_block"])
+              .withColumn("_edge", (F.col("session_start") == F.col("_first")) | (F.col("session_end") == F.col("_last"))))
+    inner = tagged.where(~F.col("_edge")).select("member_id", "session_start", "session_end", "requests")
+    edge = tagged.where(F.col("_edge"))
+    order = Window.partitionBy("member_id").orderBy("session_start")
+    prev_end = F.lag("session_end").over(order)
+    joins_prev = (F.col("session_start") == F.col("_first")) & prev_end.isNotNull() & (
+        F.col("session_start") < prev_end + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    grouped = (edge.withColumn("_new", F.when(joins_prev, 0).otherwise(1))
+               .withColumn("_group", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    merged = (grouped.groupBy("member_id", "_group")
+              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                   F.sum("requests").alias("requests"))
+              .select("member_id", "session_start", "session_end", F.col("requests").cast("long")))
+    return inner.unionByName(merged)
 
 
 def deduplicated(log: BatchLog, name: str) -> DataFrame:

@@ -73,3 +73,22 @@ def test_load_snapshot_keeps_clean_rows(spark, odd):
     assert all(r["rows_read"] == r["rows_kept"] + r["rows_set_aside"] for r in rows.values())
     assert loaded.tables.loans.count() == rows["loans"]["rows_kept"]
     assert loaded.quarantine.count() == sum(r["rows_set_aside"] for r in rows.values())
+
+
+def test_audit_is_written_dated_with_rows_beside_it(spark, odd, tmp_path):
+    import datetime as dt
+    counts = quality.write_audit(Library.open(spark, odd), str(tmp_path), dt.date(2025, 1, 2))
+    assert counts.count() == 23
+    base = tmp_path / "audit_date=2025-01-02"
+    for check in ("not_null", "primary_key", "unique_email", "email_format", "foreign_key", "value_width"):
+        assert (base / "rows" / check).exists()
+    written = {(r["table_name"], r["check_name"]): r["violations"] for r in counts.collect()}
+    assert written[("loans", "foreign_key")] == quality.check_foreign_keys(Library.open(spark, odd)) \
+        .where("child_table = 'loans'").count()
+
+
+def test_quarantine_is_written(spark, odd, tmp_path):
+    loaded = quality.load_snapshot(spark, odd)
+    loaded.write_quarantine(str(tmp_path / "quarantine"))
+    back = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert back.count() == loaded.quarantine.count() and set(back.columns) == {"table_name", "row_key", "reason", "row"}

@@ -59,3 +59,23 @@ def test_search_wildcards(spark):
     assert m("[a-c]at", "the bat") and not m("[^a-c]at", "the bat")
     assert m("a\\b", "xa\\by") and not m("a\\b", "ab")
     assert m("50%", "50 percent") and m("100.0", "100.0") and not m("100.0", "10000")
+
+
+def test_search_terms_on_made_up_titles(spark):
+    # Made-up catalogue rows for the test.
+    rows = [(1, "Maps of the North", 1998), (2, "River Songs", 1991), (3, "Night Train", 1999),
+            (5, "A Year of Rain", 2002), (7, "Book of Knots", 1999), (8, "River Songs II", 1997),
+            (9, "a\\b", 2000), (10, None, 2001)]
+    copies = spark.createDataFrame(rows, "item_id long, item_title string, year_of_publication int")
+    lib = Library(spark, None, {"copies": copies})
+
+    def ids(term):
+        return [r["item_id"] for r in reports.search_catalog(lib, term).collect()]
+
+    assert ids("OF") == [5, 7, 1]
+    assert sorted(ids("r_ver")) == [2, 8]
+    assert ids("[mn]ight") == [3]
+    assert len(ids("")) == 7 and ids(None) == []
+    assert ids("a\\b") == [9]
+    years = [r["year_of_publication"] for r in reports.search_catalog(lib, "").collect()]
+    assert years == sorted(years, reverse=True)

@@ -121,3 +121,34 @@ def test_redelivered_rows_count_once(spark, tmp_path, small):
     log = rs.collect_requests(request_stream(spark, folder, "checkout_requests", 1), str(tmp_path / "s"))
     reqs = rs.distinct_requests_of(log, "checkout_requests")
     assert reqs.count() == reqs.select("seq").distinct().count() == lib.checkout_requests.select("seq").distinct().count()
+
+
+def test_sessions_across_block_edges_match_brute_force(spark):
+    import datetime as dt
+    import random
+    from lendlake.streaming.request_streams import desk_sessions
+    # Made-up request times for three members, many crossing hour edges.
+    rnd = random.Random(3)
+    rows, seq = [], 0
+    for m in (1, 2, 3):
+        t = dt.datetime(2025, 1, 1, 8, 0)
+        for _ in range(300 if m == 1 else 40):
+            t += dt.timedelta(minutes=rnd.choice([1, 5, 12, 29, 30, 31, 45, 90, 600]), seconds=rnd.randint(0, 59))
+            seq += 1
+            rows.append((seq, m, t))
+    df = spark.createDataFrame(rows, "seq long, member_id long, requested_at timestamp_ntz")
+    got = sorted(tuple(r) for r in desk_sessions(df, block="1 hour").collect())
+    want = []
+    for m in (1, 2, 3):
+        ts = sorted(t for _, mm, t in rows if mm == m)
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - prev < dt.timedelta(minutes=30):
+                n += 1
+            else:
+                want.append((m, start, prev, n))
+                start, n = t, 1
+            prev = t
+        want.append((m, start, prev, n))
+    assert got == sorted(want)
