@@ -388,6 +388,10 @@ def overlapping_loans(spark: SparkSession, folder: str) -> DataFrame:
     return links.overlapping_loans(_lib(spark, folder))
 
 
+def co_borrowed_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return links.co_borrowed_titles(_lib(spark, folder))
+
+
 # -- models ------------------------------------------------------------------------
 
 

@@ -1,5 +1,6 @@
 """Approximate jobs within their stated bounds; links against plain SQL."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake import jobs
 from lendlake.plans import estimates, links
+from lendlake.sources import schema as S
 from lendlake.sources.tables import Library
 from oracle import assert_same, duck
 
@@ -96,3 +98,74 @@ def test_long_chain_is_one_cluster(spark):
     edges = spark.range(0, 200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     labels = links.connected_components(edges)
     assert labels.select("label").distinct().collect()[0][0] == 0 and labels.count() == 201
+
+
+@pytest.mark.parametrize("scale", ["small", "medium", "odd"])
+def test_co_borrowed_titles_match_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(jobs.co_borrowed_titles(spark, folder), links.CO_BORROWED_TITLES_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_co_borrowed_titles_in_many_blocks_and_splits(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    lib = Library.open(spark, folder)
+    split = links.co_borrowed_titles(lib, block_titles=50, shard_rows=500, chunk_pairs=64)
+    assert_same(split, links.CO_BORROWED_TITLES_SQL, folder)
+
+
+def _co_borrowed_brute_force(copies, loans, min_members, max_titles):
+    """Shared members per title pair, worked out row by row in plain Python."""
+    key = {c[0]: (c[1].rstrip(" ").lower(), c[3].rstrip(" ").lower()) for c in copies}
+    held = {}
+    for loan in loans:
+        if loan[1] is not None and loan[2] in key:
+            held.setdefault(loan[1], set()).add(key[loan[2]])
+    counts = {}
+    for titles in held.values():
+        if len(titles) > max_titles:
+            continue
+        for a in titles:
+            for b in titles:
+                if a < b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {(a[0], a[1], b[0], b[1], n) for (a, b), n in counts.items() if n >= min_members}
+
+
+def test_co_borrowed_titles_against_brute_force(spark):
+    day = dt.date(2024, 1, 1)
+    # Made-up catalogue: two spellings of one title, a title every member borrows,
+    # and titles that share a title key but not an author.
+    titles = [("Sea Roads", "Ann Reed"), ("sea roads  ", "ANN REED "), ("Common Book", "Lee Park"),
+              ("Twin", "B"), ("Twin", "A"), ("Rare", "Solo")] + [(f"Title {i:02d}", "Many") for i in range(14)]
+    copies = [(i + 1, t, 1, a, 2000, day, None, 1, None) for i, (t, a) in enumerate(titles)]
+    loans, lid = [], 0
+
+    def lend(member, item):
+        nonlocal lid
+        lid += 1
+        loans.append((lid, member, item, day, day, None, None))
+
+    for m in range(1, 13):
+        lend(m, 3)
+        lend(m, 3)  # the same title twice counts once
+        lend(m, 1 + m % 2)  # either spelling of Sea Roads
+        if m <= 7:
+            lend(m, 4)
+            lend(m, 5)
+        for t in range(m % 5, 14, 3):
+            lend(m, 7 + t)
+    for t in range(14):  # an account borrowing more titles than the limit allows
+        lend(99, 7 + t)
+    lend(99, 3)
+    lend(5, 6)
+    lend(None, 3)  # a loan without a member
+    lend(4, 500)  # a loan of a copy that is not in the catalogue
+    lib = Library(spark, None, {"copies": spark.createDataFrame(copies, S.COPIES),
+                                "loans": spark.createDataFrame(loans, S.LOANS)})
+    expected = _co_borrowed_brute_force(copies, loans, 3, 10)
+    assert expected
+    for kw in [{}, {"block_titles": 3, "shard_rows": 8, "chunk_pairs": 5}]:
+        got = {tuple(r) for r in links.co_borrowed_titles(lib, min_members=3, max_titles_per_member=10,
+                                                          **kw).collect()}
+        assert got == expected
