@@ -410,3 +410,15 @@ def title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.member_segments(_lib(spark, folder))
+
+
+def loans_per_day_range(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.loans_per_day_range(_lib(spark, folder))
+
+
+def copies_due_back_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.copies_due_back_by_day(_lib(spark, folder))
+
+
+def member_fine_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return fines.member_fine_ledger(_lib(spark, folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import columns as C
@@ -315,3 +315,58 @@ def fine_ledger_reconciliation(lib: Library) -> DataFrame:
         "balance_mismatch": F.col("stored_balance") != F.col("expected_balance"),
     })
     return c.where(F.col("repaid_mismatch") | F.col("balance_mismatch"))
+
+
+MEMBER_FINE_LEDGER_SQL = """
+WITH e AS (
+  SELECT f.member_id, l.date_returned AS entry_date, 'fine' AS entry, f.overdue_fine_id AS entry_id,
+         f.overdue_fine_id, CAST(f.overdue_fine AS DECIMAL(12,2)) AS amount
+  FROM overdue_fines f LEFT JOIN loans l ON f.loan_id = l.loan_id
+  UNION ALL
+  SELECT coalesce(f.member_id, r.member_id), r.repayment_date, 'payment', r.repayment_id,
+         r.overdue_fine_id, CAST(-r.amount_repaid AS DECIMAL(12,2))
+  FROM repayments r LEFT JOIN overdue_fines f ON r.overdue_fine_id = f.overdue_fine_id)
+SELECT member_id, entry_date, entry, entry_id, overdue_fine_id, amount,
+       CAST(sum(amount) OVER (PARTITION BY member_id ORDER BY entry_date ASC NULLS FIRST, entry, entry_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS owed
+FROM e
+"""
+
+
+def member_fine_ledger(lib: Library) -> DataFrame:
+    """One line per fine raised and per payment, per member, with the running
+    amount the member owes, as a printable statement.
+
+    A fine is dated by the return of its loan (null when the loan is not
+    known) and counts as owed; a payment is dated by its repayment date and
+    is taken off.  Payments belong to the member the fine names, or to the
+    payer when the fine is not known.  Within a member, lines run by date
+    (undated first), fines before payments on a day, then by id; ``owed`` is
+    the sum of all payments and fines up to and including the line.
+
+    The running sum is in two steps so that a member with a very long
+    history is never sorted in one task: day totals per member are summed
+    in date order (one row per day with entries), and each day's lines are
+    then summed from that day's opening amount.
+    """
+    fines = (lib.overdue_fines.join(lib.loans.select("loan_id", "date_returned"), "loan_id", "left")
+             .select("member_id", F.col("date_returned").alias("entry_date"), F.lit("fine").alias("entry"),
+                     F.col("overdue_fine_id").alias("entry_id"), "overdue_fine_id",
+                     F.col("overdue_fine").cast("decimal(12,2)").alias("amount")))
+    owner = lib.overdue_fines.select("overdue_fine_id", F.col("member_id").alias("_owner"))
+    payments = (lib.repayments.join(owner, "overdue_fine_id", "left")
+                .select(F.coalesce("_owner", "member_id").alias("member_id"),
+                        F.col("repayment_date").alias("entry_date"), F.lit("payment").alias("entry"),
+                        F.col("repayment_id").alias("entry_id"), "overdue_fine_id",
+                        (-F.col("amount_repaid")).cast("decimal(12,2)").alias("amount")))
+    lines = fines.unionByName(payments)
+    days = lines.groupBy("member_id", "entry_date").agg(F.sum("amount").alias("_day"))
+    before = (Window.partitionBy("member_id").orderBy(F.col("entry_date").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(F.col("member_id").alias("_m"), F.col("entry_date").alias("_d"),
+                       F.coalesce(F.sum("_day").over(before), F.lit(ZERO)).alias("_open"))
+    within = (Window.partitionBy("member_id", "entry_date").orderBy("entry", "entry_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = lines.join(days, F.col("member_id").eqNullSafe(F.col("_m")) & F.col("entry_date").eqNullSafe(F.col("_d")))
+    return joined.select("member_id", "entry_date", "entry", "entry_id", "overdue_fine_id", "amount",
+                         (F.col("_open") + F.sum("amount").over(within)).cast("decimal(18,2)").alias("owed"))

@@ -334,3 +334,62 @@ def archived_member_lookup(lib: Library, member_id: int | None = None) -> DataFr
         return archive.where(F.col("member_id") == F.lit(member_id)).select(*_ARCHIVE_COLS)
     first = archive.agg(F.min("member_id").alias("_first"))
     return archive.join(first, archive["member_id"] == first["_first"]).select(*_ARCHIVE_COLS)
+
+
+# -- day-by-day desk planning ---------------------------------------------------
+
+RANGE_START = dt.date(2024, 1, 1)
+RANGE_END = dt.date(2024, 12, 31)
+
+LOANS_PER_DAY_RANGE_SQL = """
+WITH d AS (SELECT CAST(t.d AS DATE) AS loan_date
+           FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) t(d)),
+c AS (SELECT date_taken_out, count(*) AS n FROM loans
+      WHERE date_taken_out BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1)
+SELECT d.loan_date, CAST(coalesce(c.n, 0) AS BIGINT) AS total_loans
+FROM d LEFT JOIN c ON c.date_taken_out = d.loan_date
+"""
+
+
+def loans_per_day_range(lib: Library, start: dt.date | str = RANGE_START,
+                        end: dt.date | str = RANGE_END) -> DataFrame:
+    """Loans taken out on each day from ``start`` to ``end`` (both included),
+    with 0 for days without loans, so a period can be charted day by day.
+
+    The loans are counted per day with the range filter on the scan; only
+    the per-day counts, at most one row per day of the range, meet the
+    calendar.
+    """
+    counts = (lib.loans.where(F.col("date_taken_out").between(_date(start), _date(end)))
+              .groupBy(F.col("date_taken_out").alias("loan_date"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    days = lib.spark.range(1).select(F.explode(F.sequence(_date(start), _date(end))).alias("loan_date"))
+    return (days.join(counts, "loan_date", "left")
+            .select("loan_date", F.coalesce("n", F.lit(0)).cast("long").alias("total_loans")))
+
+
+COPIES_DUE_BACK_BY_DAY_SQL = f"""
+SELECT l.due_date, {_TYPE_SQL} AS item_type, count(*)::BIGINT AS open_loans
+FROM loans l JOIN copies c ON l.item_id = c.item_id
+WHERE l.date_returned IS NULL AND l.due_date >= DATE '2025-01-01' AND l.due_date < DATE '2025-01-29'
+  AND c.item_type_id IN (1, 2, 3, 4)
+GROUP BY 1, 2
+"""
+
+
+def copies_due_back_by_day(lib: Library, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    """Open loans due back on each day of the ``days`` days from ``as_of``, per
+    item type, to plan the shelving of returns.
+
+    Loans already overdue are not listed (they have no day to plan for);
+    loans of unknown copies or item types are left out, and days without
+    returns due have no row.  The counting is partial per task before the
+    shuffle, so a busy day or type never gathers its loans in one place.
+    """
+    first = _date(as_of)
+    loans = lib.loans.where(F.col("date_returned").isNull() & (F.col("due_date") >= first)
+                            & (F.col("due_date") < F.date_add(first, days)))
+    copies = lib.copies.where(C.is_known("item_type_id", S.ITEM_TYPES)).select("item_id", "item_type_id")
+    return (loans.join(copies, "item_id")
+            .groupBy("due_date", "item_type_id").agg(F.count(F.lit(1)).alias("open_loans"))
+            .select("due_date", C.type_name().alias("item_type"), "open_loans"))

@@ -1,9 +1,14 @@
 """Circulation analytics and fine reports against their plain-SQL statements."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from lendlake import jobs
 from lendlake.plans import fines, trends
+from lendlake.sources import schema as S
+from lendlake.sources.tables import Library
 from oracle import assert_same
 
 NAMES = [
@@ -39,6 +44,7 @@ NAMES = [
     "rebuild_fines_from_ledger",
     "rebuild_fines_cumulative",
     "fine_ledger_reconciliation",
+    "member_fine_ledger",
 ]
 
 
@@ -52,3 +58,26 @@ def _sql(name):
 def test_matches_sql(spark, request, scale, name):
     folder = request.getfixturevalue(scale)
     assert_same(getattr(jobs, name)(spark, folder), _sql(name), folder)
+
+
+def test_fine_ledger_runs_by_day_then_fines_first(spark):
+    D = dt.date
+    loans = [(1, 1, 10, D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 10), Decimal("0.20")),
+             (2, 1, 11, D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 20), Decimal("1.20"))]
+    fines_rows = [(1, 1, 1, Decimal("0.20"), Decimal("0"), Decimal("0.20")),
+                  (2, 2, 1, Decimal("1.20"), Decimal("0"), Decimal("1.20")),
+                  (3, 99, 1, Decimal("0.50"), Decimal("0"), Decimal("0.50"))]  # loan not on record
+    pays = [(1, 2, 1, Decimal("0.20"), D(2024, 1, 10), 1),  # paid by another member, same day as the fine
+            (2, 1, 2, Decimal("1.00"), D(2024, 1, 25), 1),
+            (3, 3, 77, Decimal("0.30"), D(2024, 1, 26), 2)]  # fine not on record: the payer's line
+    lib = Library(spark, None, {"loans": spark.createDataFrame(loans, S.LOANS),
+                                "overdue_fines": spark.createDataFrame(fines_rows, S.OVERDUE_FINES),
+                                "repayments": spark.createDataFrame(pays, S.REPAYMENTS)})
+    got = sorted(((r["member_id"], r["entry_date"] or D(1, 1, 1), r["entry"], r["entry_id"], r["owed"])
+                  for r in fines.member_fine_ledger(lib).collect()))
+    assert got == [(1, D(1, 1, 1), "fine", 3, Decimal("0.50")),
+                   (1, D(2024, 1, 10), "fine", 1, Decimal("0.70")),
+                   (1, D(2024, 1, 10), "payment", 1, Decimal("0.50")),
+                   (1, D(2024, 1, 20), "fine", 2, Decimal("1.70")),
+                   (1, D(2024, 1, 25), "payment", 2, Decimal("0.70")),
+                   (3, D(2024, 1, 26), "payment", 3, Decimal("-0.30"))]

@@ -19,6 +19,8 @@ CASES = [
     ("open_loan_counts", reports.OPEN_LOAN_COUNTS_SQL, None),
     ("available_copy_counts", reports.AVAILABLE_COPY_COUNTS_SQL, None),
     ("archived_member_lookup", reports.ARCHIVED_MEMBER_LOOKUP_SQL, None),
+    ("loans_per_day_range", reports.LOANS_PER_DAY_RANGE_SQL, None),
+    ("copies_due_back_by_day", reports.COPIES_DUE_BACK_BY_DAY_SQL, None),
 ]
 
 
