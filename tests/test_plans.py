@@ -41,3 +41,10 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_month_end_counts_do_not_join_loans_to_calendar(spark, small):
     plan = _plan(jobs.open_loans_month_end(spark, small))
     assert "SortMergeJoin" not in plan or plan.count("FileScan") == 1
+
+
+def test_day_range_filter_reaches_the_scan(spark, small):
+    plan = _plan(jobs.loans_per_day_range(spark, small))
+    pushed = [line for line in plan.splitlines() if "loans.parquet" in line][0]
+    assert "PushedFilters" in pushed and "GreaterThanOrEqual(date_taken_out" in pushed
+    assert "ReadSchema: struct<date_taken_out:date>" in plan
