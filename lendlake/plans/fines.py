@@ -365,7 +365,11 @@ def member_fine_ledger(lib: Library) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, -1))
     days = days.select(F.col("member_id").alias("_m"), F.col("entry_date").alias("_d"),
                        F.coalesce(F.sum("_day").over(before), F.lit(ZERO)).alias("_open"))
-    within = (Window.partitionBy("member_id", "entry_date").orderBy("entry", "entry_id")
+    # The same null-safe keys the join hashes on, so the lines stay where the
+    # join put them; grouping by them is grouping by (member_id, entry_date).
+    same_day = [F.coalesce("member_id", F.lit(0).cast("long")), F.isnull("member_id"),
+                F.coalesce("entry_date", F.lit(dt.date(1970, 1, 1))), F.isnull("entry_date")]
+    within = (Window.partitionBy(*same_day).orderBy("entry", "entry_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = lines.join(days, F.col("member_id").eqNullSafe(F.col("_m")) & F.col("entry_date").eqNullSafe(F.col("_d")))
     return joined.select("member_id", "entry_date", "entry", "entry_id", "overdue_fine_id", "amount",
