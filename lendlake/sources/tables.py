@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.sources import schema as S
 
@@ -106,21 +105,13 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def code_name(col, codes: Mapping[int, str]):
-    """Name of a code from a fixed list, null for a code not on it."""
-    expr = None
-    for code, name in codes.items():
-        expr = F.when(col == F.lit(code), F.lit(name)) if expr is None else expr.when(
-            col == F.lit(code), F.lit(name))
-    return expr
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared work folder and read it back.
 
-
-def code_list(spark: SparkSession, codes: Mapping[int, str], id_col: str, name_col: str) -> DataFrame:
-    """A fixed code list as a small DataFrame (4 rows at most)."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField(id_col, T.IntegerType(), False),
-        T.StructField(name_col, T.StringType(), False),
-    ])
-    return spark.createDataFrame(list(codes.items()), schema)
+    This cuts the lineage: what follows neither plans nor computes ``df``
+    again, and reads it whole even after executors are lost.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(work_dir(spark), label)
+    save_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
