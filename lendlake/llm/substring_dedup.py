@@ -65,8 +65,10 @@ def _short_windows(min_words: int):
                 continue
             chosen, first = np.unique(w.twice * 2 + (w.twice == w.anchor), return_index=True)
             row, at = w.row[first], chosen // 2
-            yield _batch(batch["doc_id"], row, hash=w.short_hash[w.anchor[first]].view(np.int64),
-                         anchor=(w.anchor[first] - w.words.offsets[row]).astype(np.int32),
+            anchor = w.anchor[first]
+            new = np.zeros(len(anchor), np.int32)
+            new[np.unique(anchor, return_index=True)[1]] = 1
+            yield _batch(batch["doc_id"], row, hash=w.short_hash[anchor].view(np.int64), new=new,
                          twice_hash=window_hashes(w.words.hashes, w.long)[at].view(np.int64),
                          place=(at - w.words.offsets[row]).astype(np.int32))
 
@@ -118,10 +120,9 @@ def _cut(min_words: int):
     return run
 
 
-def _repeated(windows: DataFrame, key: str, place: str = "place") -> DataFrame:
-    """The windows whose hash occurs at two places or more."""
-    at = F.struct("doc_id", place)
-    often = windows.groupBy(key).agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a <> b").select(key)
+def _repeated(windows: DataFrame, key: str, places) -> DataFrame:
+    """The windows whose hash occurs at two places or more, ``places`` being summed."""
+    often = windows.groupBy(key).agg(F.sum(places).alias("n")).where("n > 1").select(key)
     return windows.join(often, key, "left_semi")
 
 
@@ -142,12 +143,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null")
     short = named.mapInArrow(_short_windows(min_words),
-                             "doc_id long, hash long, anchor int, twice_hash long, place int")
-    twice = stored(_repeated(short, "hash", "anchor").select("doc_id", "twice_hash", "place"), "windows")
-    candidates = stored(_places(_repeated(twice, "twice_hash")), "window-places")
+                             "doc_id long, hash long, new int, twice_hash long, place int")
+    twice = stored(_repeated(short, "hash", F.col("new")).select("doc_id", "twice_hash", "place"), "windows")
+    candidates = stored(_places(_repeated(twice.distinct(), "twice_hash", F.lit(1))), "window-places")
     full = named.join(candidates, "doc_id").mapInArrow(_full_windows(min_words), "doc_id long, hash long, place int")
-    found = _places(_repeated(full, "hash"))
-    return (texts.join(found, "doc_id", "left")
+    found = _places(_repeated(full, "hash", F.lit(1)))
+    unnamed = texts.where("doc_id is null").withColumn("places", F.lit(None).cast("array<int>"))
+    return (named.join(found, "doc_id", "left").unionByName(unnamed)
             .select("doc_id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
             .mapInArrow(_cut(min_words), "doc_id long, n_words long, n_removed long, text string"))
 
