@@ -27,7 +27,8 @@ from lendlake.sources.tables import stored, table_path
 
 PREFIX = 0.25
 FREQUENT = 65_536
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
+HUBS = 4
 _BLOCK = 4_000_000
 
 
@@ -90,9 +91,9 @@ def _summary(size: int):
 
 
 def _postings(size: int, frequent: np.ndarray):
-    """(token, set_id, n) for the prefix of each set, once per set and task.
+    """(token, set_id, n, rank) for the prefix of each set, once per set and task.
 
-    Sets are ordered by hash with the frequent shingles last.
+    Sets are ordered by hash with the frequent shingles last; ``rank`` counts from 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +113,8 @@ def _postings(size: int, frequent: np.ndarray):
                     new[r] = True
             take = new[row] & (rank < prefix_length(count)[row])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[take].view(np.int64)), pa.array(ids[row[take]]), pa.array(count[row[take]])],
-                ["token", "set_id", "n"])
+                [pa.array(hashes[take].view(np.int64)), pa.array(ids[row[take]]), pa.array(count[row[take]]),
+                 pa.array(rank[take].astype(np.int32))], ["token", "set_id", "n", "rank"])
 
     return run
 
@@ -167,17 +168,24 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(_linked(percent), "src long, dst long")
 
 
-def _hub_pairs(postings: DataFrame, label: str, seed: int, percent: int) -> DataFrame:
+def _hub_pairs(postings: DataFrame, seeds: range, percent: int) -> DataFrame:
     """For each set the hub it shares most lists with, if that can be enough.
 
-    A list's hub is the set on it with the smallest seeded hash. Lists on which
-    all sets belong to one component have nothing to find and are left out.
+    A list's hubs are its most central sets, with some chance that grows from seed
+    to seed. Lists on which all sets belong to one component have nothing to find
+    and are left out.
     """
-    order = F.struct(F.xxhash64(F.lit(seed), "set_id").alias("h"), F.col("set_id").alias("hub"),
-                     F.col("n").alias("m"), F.col(label).alias("hub_label"))
-    hubs = (postings.groupBy("token").agg(F.min(order).alias("o"), F.min(label).alias("a"), F.max(label).alias("b"))
-            .where("a <> b").select("token", "o.hub", "o.m", "o.hub_label"))
-    common = (postings.join(hubs, "token").where(F.col(label) != F.col("hub_label"))
+    def first(seed: int):
+        chance = F.pmod(F.xxhash64(F.lit(seed), "set_id"), F.lit(1000)) * (0.0001 * seed)
+        return F.max(F.struct((F.col("central") * (1 - chance)).alias("h"), F.col("set_id").alias("hub"),
+                              F.col("n").alias("m"), F.col("label").alias("other")))
+
+    lists = postings.groupBy("token").agg(F.min("label").alias("a"), F.max("label").alias("b"),
+                                          F.array(*map(first, seeds)).alias("hubs")).where("a <> b")
+    bare = F.array_distinct(F.transform("hubs", lambda h: F.struct(h["hub"].alias("hub"), h["m"].alias("m"),
+                                                                   h["other"].alias("other"))))
+    hubs = lists.select("token", F.explode(bare).alias("h")).select("token", "h.*")
+    common = (postings.join(hubs, "token").where("label <> other")
               .groupBy("set_id", "n", "hub", "m").agg(F.count(F.lit(1)).alias("common")))
     best = F.max(F.struct("common", "hub"))
     return (common.where(_reaches(percent)).groupBy("set_id").agg(best.alias("b"))
@@ -185,11 +193,16 @@ def _hub_pairs(postings: DataFrame, label: str, seed: int, percent: int) -> Data
 
 
 def _remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different components that can still link."""
+    """All pairs of sets of different components that can still link.
+
+    A shingle's ranks in two sets bound what they share before and after it.
+    """
     mixed = postings.groupBy("token").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
     p = postings.join(mixed.select("token"), "token", "left_semi")
-    q = p.select("token", F.col("set_id").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"))
-    near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+    q = p.select("token", F.col("set_id").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"),
+                 F.col("rank").alias("at"))
+    most = F.least("rank", "at") + 1 + F.least(F.col("n") - F.col("rank"), F.col("m") - F.col("at")) - 1
+    near = most * (100 + percent) >= (F.col("n") + F.col("m")) * percent
     return (p.join(q, "token").where((F.col("set_id") < F.col("dst")) & (F.col("label") != F.col("other")) & near)
             .groupBy(F.col("set_id").alias("src"), "dst", "n", "m").agg(F.count(F.lit(1)).alias("common"))
             .where(_reaches(percent)))
@@ -199,23 +212,29 @@ def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:
     """The postings with each set's component so far as ``label``."""
     parts = connected_components(links).withColumnRenamed("node", "set_id")
     return (postings.drop("label").join(parts, "set_id", "left")
-            .select("token", "set_id", "n", F.coalesce("label", "set_id").alias("label")))
+            .select("token", "set_id", "n", "rank", "central", F.coalesce("label", "set_id").alias("label")))
 
 
 def _candidates(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Postings (token, set_id, n) of the sets that may link with another.
+    """Postings (token, set_id, n, rank, central) of the sets that may link with another.
 
     Shingles of one set alone are left out; so is a set with fewer shared
-    shingles in its prefix than any partner of a possible size would need.
+    shingles in its prefix than any partner of a possible size would need. A set is
+    the more ``central`` the longer the lists it is on: most so the text that a
+    group of near copies was made from.
     """
-    postings = texts.mapInArrow(_postings(size, frequent), "token long, set_id long, n long")
-    shared = (postings.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+    postings = texts.mapInArrow(_postings(size, frequent), "token long, set_id long, n long, rank int")
+    short_id = F.shiftright("set_id", 24)
+    shared = (postings.groupBy("token").agg(F.min(short_id).alias("a"), F.max(short_id).alias("b"))
               .where("a <> b").select("token"))
     postings = stored(postings.join(shared, "token", "left_semi").distinct(), "postings")
     least = min(percent / 100 - 1 + PREFIX, 1 - (1 - PREFIX) * 100 / percent)
-    enough = (postings.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("k"))
-              .where(F.col("k") >= F.col("n") * least).select("set_id"))
-    return stored(postings.join(enough, "set_id", "left_semi"), "candidates")
+    lengths = postings.groupBy("token").agg(F.count(F.lit(1)).alias("length"))
+    central = (postings.join(lengths, "token").groupBy("set_id", "n")
+               .agg(F.count(F.lit(1)).alias("k"), F.sum("length").alias("sum"))
+               .where(F.col("k") >= F.col("n") * least)
+               .select("set_id", (F.col("sum") / F.col("n")).cast("float").alias("central")))
+    return stored(postings.join(central, "set_id"), "candidates")
 
 
 def linked_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -226,8 +245,9 @@ def linked_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int, freq
                       .mapInArrow(_sorted_sets(size), "set_id long, shingles binary"), "shingles")
     postings = postings.withColumn("label", F.col("set_id"))
     links = None
-    for seed in range(HUB_ROUNDS):
-        found = stored(_links(_hub_pairs(postings, "label", seed, percent), shingles, percent), "set-links")
+    for k in range(HUB_ROUNDS):
+        pairs = _hub_pairs(postings, range(k * HUBS, (k + 1) * HUBS), percent)
+        found = stored(_links(pairs, shingles, percent), "set-links")
         links = found if links is None else links.unionByName(found)
         postings = stored(_labelled(postings, links), "candidates")
     return connected_components(links.unionByName(_links(_remaining_pairs(postings, percent), shingles, percent)))
