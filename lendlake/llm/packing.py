@@ -9,10 +9,11 @@ itself, so any number of tasks can share the work.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,47 +25,27 @@ from lendlake.llm.words import slices
 from lendlake.sources.tables import stored, table_path
 
 GROUP_PIECES = 8192
-_KEPT_WORDS = 400_000
-_LONG_GAP = re.compile(r"\s\s\s|\s\s\Z")
+#: Where byte-level vocabularies of this kind split a text before pairs are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of texts as little-endian 32-bit bytes, with common words kept.
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes):
+    """The byte-pair encoding of a rank file; kept for the worker's later tasks."""
+    import tiktoken
 
-    The tokenizer splits a text before a space that a word follows, so words can be
-    encoded on their own; texts with longer gaps are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes] = {}
-
-    def _fresh(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [None if _LONG_GAP.search(t) else t.split(" ") for t in texts]
-        if len(self._words) > _KEPT_WORDS:
-            self._words.clear()
-        first = self._fresh([t if s is None else s[0] for t, s in zip(texts, split)])
-        new = list(set().union(*(s[1:] for s in split if s is not None)) - self._words.keys())
-        self._words.update(zip(new, self._fresh([" " + w for w in new])))
-        word = self._words.__getitem__
-        return [a if s is None else a + b"".join(map(word, s[1:])) for a, s in zip(first, split)]
+    pairs = (line.split() for line in ranks.splitlines())
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
+                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def _pieces(definition, length: int, end_id: int, keep_ids: bool):
+def _pieces(ranks, length: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encode, end = _encoding(ranks.value).encode_ordinary, np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             row, start, size, crc, total, ids = [], [], [], [], [], []
-            for r, coded in enumerate(encode([t or "" for t in batch["text"].to_pylist()])):
-                coded += end
+            for r, text in enumerate(batch["text"].to_pylist()):
+                coded = np.array(encode(text or ""), "<u4").tobytes() + end
                 for at in range(0, len(coded), 4 * length):
                     part = coded[at:at + 4 * length]
                     row.append(r)
@@ -119,20 +100,21 @@ def best_fit(lengths: list[int], room: int) -> tuple[list[int], list[int]]:
     return sequence, offset
 
 
-def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
     """Pieces of documents with their places in sequences of at most ``length`` ids.
 
     Returns (doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset), and
     the ids themselves as little-endian 32-bit bytes with ``keep_ids``. Every text is
-    encoded whole without special tokens, followed by ``end_id``; a null text counts
+    encoded whole by the vocabulary in ``rank_file`` (a base64 token and its id on each
+    line), strings of special tokens as ordinary text, followed by ``end_id``; a null text counts
     as empty and gives that id alone. Rows that repeat a document are packed again.
     Other columns are ignored.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
+    with open(rank_file, "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(_pieces(definition, length, end_id, keep_ids), schema),
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(_pieces(ranks, length, end_id, keep_ids), schema),
                     "pieces")
     groups = max(1, pieces.count() // GROUP_PIECES)
 
@@ -149,4 +131,4 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ``documents`` table packed into sequences of 2,048 tokens."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlake.llm import license_scan, mixing, packing, url_filter, winnowing
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def reshared(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -88,7 +89,7 @@ def test_packing_round_trip(spark):
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, offset long")
     tokenizer = Tokenizer.from_file(TOKENIZER)
     tokenizer.encode_special_tokens = True
-    rows = packing.pack(docs, TOKENIZER, keep_ids=True).collect()
+    rows = packing.pack(docs, RANKS, keep_ids=True).collect()
     pieces, places = defaultdict(dict), defaultdict(list)
     for r in rows:
         assert zlib.crc32(r["ids"]) == r["ids_crc32"] and len(r["ids"]) == 4 * r["length"]
@@ -103,7 +104,7 @@ def test_packing_round_trip(spark):
             assert offset == at
             at += length
         assert at <= 2048
-    assert packing.pack(docs.limit(0), TOKENIZER).collect() == []
+    assert packing.pack(docs.limit(0), RANKS).collect() == []
 
 
 def test_winnowing_guarantee_and_plain_selection(spark):
