@@ -149,10 +149,15 @@ def _quote(ch: str) -> str:
     return ch if ch.isalnum() or ch == " " else "\\" + ch if ch.isascii() else ch
 
 
+def _simple_lower_char(ch: str) -> str:
+    """One character in lower case, as :func:`simple_lower` maps it."""
+    return "i" if ch == "\u0130" else ch.lower()
+
+
 def title_matches(title: str | Column, term: str | None) -> Column:
     """Case-insensitive LIKE match of ``'%' + term + '%'`` against a title."""
     if term is None:
         return F.lit(False)
     if term == "":
         return col(title).isNotNull()
-    return simple_lower(col(title)).rlike(like_pattern_regex(term.lower()))
+    return simple_lower(col(title)).rlike(like_pattern_regex("".join(map(_simple_lower_char, term))))

@@ -38,7 +38,7 @@ def _ts(value: dt.datetime | dt.date | str) -> F.Column:
         value = dt.datetime.fromisoformat(value)
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast(T.TimestampNTZType())
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def _date(value: dt.date | str) -> F.Column:

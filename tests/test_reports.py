@@ -56,8 +56,8 @@ def test_search_wildcards(spark):
     import re
     def m(term, text):
         return re.search(like_pattern_regex(term.lower()).replace("(?s)", ""), text.lower(), re.S) is not None
-    assert m("r_ver", "River Songs") and not m("r_ver", "Rver")
-    assert m("[mn]ight", "Night Train") and not m("[mn]ight", "Light")
+    assert m("c_pper", "Copper Roofs") and not m("c_pper", "Cpper")
+    assert m("[kl]etter", "Letters") and not m("[kl]etter", "Better")
     assert m("[a-c]at", "the bat") and not m("[^a-c]at", "the bat")
     assert m("a\\b", "xa\\by") and not m("a\\b", "ab")
     assert m("50%", "50 percent") and m("100.0", "100.0") and not m("100.0", "10000")
@@ -65,19 +65,32 @@ def test_search_wildcards(spark):
 
 def test_search_terms_on_made_up_titles(spark):
     # Made-up catalogue rows for the test.
-    rows = [(1, "Maps of the North", 1998), (2, "River Songs", 1991), (3, "Night Train", 1999),
-            (5, "A Year of Rain", 2002), (7, "Book of Knots", 1999), (8, "River Songs II", 1997),
-            (9, "a\\b", 2000), (10, None, 2001)]
+    rows = [(1, "Tidal Almanac", 2015), (2, "Copper Roofs", 2008), (3, "Letters of the Quay", 2019),
+            (4, "Tide of Glass", 2012), (5, "Roofs of Slate", 2021), (9, "a\\b", 2000), (10, None, 2001),
+            (11, "\u039f\u0394\u039f\u03a3", 1950)]
     copies = spark.createDataFrame(rows, "item_id long, item_title string, year_of_publication int")
     lib = Library(spark, None, {"copies": copies})
 
     def ids(term):
         return [r["item_id"] for r in reports.search_catalog(lib, term).collect()]
 
-    assert ids("OF") == [5, 7, 1]
-    assert sorted(ids("r_ver")) == [2, 8]
-    assert ids("[mn]ight") == [3]
+    assert ids("OF") == [5, 3, 4, 2]
+    assert sorted(ids("t_d")) == [1, 4]
+    assert ids("[kl]etters") == [3]
+    assert ids("\u039f\u0394\u039f\u03a3") == [11]
     assert len(ids("")) == 7 and ids(None) == []
     assert ids("a\\b") == [9]
     years = [r["year_of_publication"] for r in reports.search_catalog(lib, "").collect()]
     assert years == sorted(years, reverse=True)
+
+
+def test_moments_do_not_depend_on_the_session_time_zone(spark, small):
+    lib, seen = Library.open(spark, small), []
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            seen.append(sorted(map(tuple, reports.overdue_loans(lib, "2025-01-01T00:30").collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == seen[1]
