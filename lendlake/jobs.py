@@ -7,13 +7,15 @@ the operator itself to pass other parameters or tables derived in Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import (catalogue, circulation, daily_run, estimates, fines, links, membership, models,
                             quality, reports, trends)
-from lendlake.sources.tables import Library, work_dir
+from lendlake.operators.requests import Outcome
+from lendlake.sources.tables import Library, new_run_dir, save_table, saved, table_path, work_dir
 from lendlake.streaming import circulation_streams, request_streams
 from lendlake.streaming.micro_batches import BatchLog, request_stream
 
@@ -22,6 +24,26 @@ def _lib(spark: SparkSession, folder: str) -> Library:
     return Library.open(spark, folder)
 
 
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for what one run of ``job`` writes, below the shared work folder."""
+    return new_run_dir(work_dir(spark), f"runs/{job}")
+
+
+def _written(spark: SparkSession, job: str, outcome: Outcome) -> DataFrame:
+    """Writes an outcome to a new run folder and returns its result as written.
+
+    The folder holds the new state tables as ``<table>.parquet``, the refused
+    requests under ``rejected/<job>`` and, unless it is one of the tables, the
+    ``result``; ``inputFiles()`` of what is returned leads there.
+    """
+    run = _run_folder(spark, job)
+    outcome.write(run, job)
+    for name, table in outcome.tables.items():
+        if table is outcome.result:
+            return spark.read.schema(table.schema).parquet(table_path(run, name))
+    return saved(outcome.result, f"{run}/result")
+
+
 # Bumped whenever the stored stream state changes shape, so old state is never reused.
 STATE_VERSION = "1"
 
@@ -214,11 +236,18 @@ def fee_income_by_method_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assess_late_fees(spark: SparkSession, folder: str) -> DataFrame:
-    return fines.assess_late_fees(_lib(spark, folder))
+    """Writes the loans with their late fees recomputed; returns each loan's fee."""
+    loans = fines.with_late_fees(_lib(spark, folder).loans)
+    return _written(spark, "assess_late_fees", Outcome(loans, {"loans": loans})).select("loan_id", "overdue_fee")
 
 
 def backfill_missing_fines(spark: SparkSession, folder: str) -> DataFrame:
-    return fines.backfill_missing_fines(_lib(spark, folder))
+    """Raises the missing fines and writes overdue_fines with them appended; returns the new ones."""
+    lib = _lib(spark, folder)
+    run = _run_folder(spark, "backfill_missing_fines")
+    new = saved(fines.backfill_missing_fines(lib), f"{run}/result")
+    save_table(lib.overdue_fines.unionByName(new), table_path(run, "overdue_fines"))
+    return new
 
 
 def rebuild_fines_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,29 +290,32 @@ def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_quality_audit(_lib(spark, folder))
+    """Writes today's audit, counts and violating rows, and returns the counts."""
+    return quality.write_audit(_lib(spark, folder), _run_folder(spark, "data_quality_audit"), dt.date.today())
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of rows read, kept and set aside per state table."""
-    return quality.load_snapshot(spark, folder).summary
+    """Writes the rows set aside to a quarantine table; returns the counts per state table."""
+    loaded = quality.load_snapshot(spark, folder)
+    loaded.write_quarantine(f"{_run_folder(spark, 'load_snapshot')}/quarantine")
+    return loaded.summary
 
 
 # -- batch changes ---------------------------------------------------------------
-# Each returns the operator's per-request result; the new state tables and the
-# rejected requests are on the operator's Outcome.
+# Each writes the new state tables and the refused requests to a new run folder
+# and returns the operator's result.
 
 
 def ingest_copies(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogue.ingest_copies(_lib(spark, folder)).result
+    return _written(spark, "ingest_copies", catalogue.ingest_copies(_lib(spark, folder)))
 
 
 def ingest_members(spark: SparkSession, folder: str) -> DataFrame:
-    return membership.ingest_members(_lib(spark, folder)).result
+    return _written(spark, "ingest_members", membership.ingest_members(_lib(spark, folder)))
 
 
 def apply_member_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return membership.apply_member_updates(_lib(spark, folder)).result
+    return _written(spark, "apply_member_updates", membership.apply_member_updates(_lib(spark, folder)))
 
 
 def member_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,19 +323,19 @@ def member_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_members(spark: SparkSession, folder: str) -> DataFrame:
-    return membership.remove_members(_lib(spark, folder)).result
+    return _written(spark, "remove_members", membership.remove_members(_lib(spark, folder)))
 
 
 def process_checkouts(spark: SparkSession, folder: str) -> DataFrame:
-    return circulation.process_checkouts(_lib(spark, folder)).result
+    return _written(spark, "process_checkouts", circulation.process_checkouts(_lib(spark, folder)))
 
 
 def process_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return circulation.process_returns(_lib(spark, folder)).result
+    return _written(spark, "process_returns", circulation.process_returns(_lib(spark, folder)))
 
 
 def process_repayments(spark: SparkSession, folder: str) -> DataFrame:
-    return circulation.process_repayments(_lib(spark, folder)).result
+    return _written(spark, "process_repayments", circulation.process_repayments(_lib(spark, folder)))
 
 
 def daily_circulation_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,39 +49,16 @@ def has_match(df: DataFrame, other: DataFrame, left_on: str | Sequence[str],
         .drop(*[f"_k{i}" for i in range(len(lk))])
 
 
-def earliest_per_key(df: DataFrame, key: Sequence[str], order: str = "seq",
-                     flag: str = "_first") -> DataFrame:
-    """Adds boolean ``flag``: the row holds the lowest ``order`` of its key.
-
-    Rows whose key has a null part are never first.  The minimum is a
-    partial aggregate, and the join back is on (key, order), which spreads
-    the rows of a very popular key over many tasks.
-    """
-    key = list(key)
-    present = F.lit(True)
-    for k in key:
-        present = present & F.col(k).isNotNull()
-    firsts = (df.where(present).groupBy(*key).agg(F.min(order).alias("_min_order"))
-              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "_min_order"))
-    cond = [df[k] == firsts[f"_k{i}"] for i, k in enumerate(key)] + [df[order] == firsts["_min_order"]]
-    return df.join(firsts, cond, "left").select(df["*"], firsts["_min_order"].isNotNull().alias(flag))
-
-
-def split(df: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """Accepted (null reason) and rejected rows."""
-    return df.where(F.col(reason).isNull()), df.where(F.col(reason).isNotNull())
-
-
 class Outcome:
     """What a batch change operator produces.
 
     ``result`` has one row per distinct request (or the changed table, as the
     operator documents); ``tables`` holds the new state tables by name;
-    ``rejected`` holds the rejected requests with their ``reason``;
+    ``rejected`` holds the rejected requests with their ``reason``, if the job takes requests;
     ``added`` holds just the rows the batch created, by kind.
     """
 
-    def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame,
+    def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame | None = None,
                  added: dict[str, DataFrame] | None = None):
         self.result = result
         self.tables = tables
@@ -94,7 +71,8 @@ class Outcome:
         base = folder.rstrip("/")
         for table, df in self.tables.items():
             df.write.mode("errorifexists").parquet(f"{base}/{table}.parquet")
-        self.rejected.write.mode("errorifexists").parquet(f"{base}/rejected/{name}")
+        if self.rejected is not None:
+            self.rejected.write.mode("errorifexists").parquet(f"{base}/rejected/{name}")
 
 
 def earliest_where(df: DataFrame, key: Sequence[str], cond: Column, flag: str, order: str = "seq") -> DataFrame:

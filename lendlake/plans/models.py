@@ -171,9 +171,17 @@ def _forecaster(start: dt.date, weeks: int, level_weeks: int = 12):
 def forecast_weeks(counts: DataFrame, start: dt.date, weeks: int) -> DataFrame:
     """Forecast of ``weeks`` weekly counts per type from ``start``, fitted only
     on full weeks before ``start``: the mean of the last 12 weeks, grown by
-    the year-on-year change of the last 52 weeks."""
+    the year-on-year change of the last 52 weeks.  Weeks without loans of a
+    type count as 0, so every type gets a forecast."""
     fit, schema = _forecaster(start, weeks)
-    return counts.groupBy("item_type_id").applyInPandas(fit, schema)
+    past = counts.where(F.col("week_start") < F.lit(start))
+    before = F.lit(start - dt.timedelta(weeks=1))
+    calendar = (past.agg(F.coalesce(F.min("week_start"), before).alias("a"),
+                         F.coalesce(F.max("week_start"), before).alias("z"))
+                .select(F.explode(F.sequence("a", "z", F.expr("interval 7 days"))).alias("week_start"))
+                .select("week_start", F.explode(F.array(*map(F.lit, S.ITEM_TYPES))).alias("item_type_id")))
+    return (calendar.join(past, ["item_type_id", "week_start"], "left").fillna(0, ["loans"])
+            .groupBy("item_type_id").applyInPandas(fit, schema))
 
 
 def weekly_demand_forecast(lib: Library, start: dt.date = FORECAST_START, weeks: int = 13) -> DataFrame:
@@ -251,9 +259,7 @@ _SEGMENT_FEATURES = ["loans_per_year", "late_share", "median_days", "share_1", "
 def member_features(lib: Library, as_of: dt.date = STATE_DAY) -> DataFrame:
     """Borrowing features of every member_id found in loans.
 
-    Loans per year and the amount owed are long-tailed, so they enter on a
-    log scale; otherwise a few institutional accounts would each take a
-    segment of their own.
+    A membership spans the time from its first loan to ``as_of``, at least 30 days.
     """
     loans = lib.loans.join(lib.copies.select("item_id", "item_type_id"), "item_id", "left")
     held = C.days_between("date_taken_out", "date_returned")
@@ -266,16 +272,13 @@ def member_features(lib: Library, as_of: dt.date = STATE_DAY) -> DataFrame:
         *[F.count(F.when(F.col("item_type_id") == t, 1)).alias(f"n_{t}") for t in S.ITEM_TYPES])
     owed = lib.overdue_fines.groupBy("member_id").agg(
         F.sum(F.col("overdue_fine") - F.col("amount_repaid")).cast("double").alias("owed"))
-    joined = lib.members.select("member_id", "date_joined", "date_left").dropDuplicates(["member_id"])
-    start = F.coalesce(F.least("date_joined", "first"), F.col("first"))
-    years = F.greatest(C.days_between(start, F.coalesce("date_left", _date(as_of))), F.lit(30)) / F.lit(365.25)
-    return (per.join(joined, "member_id", "left").join(owed, "member_id", "left")
-            .select("member_id", F.log1p(F.col("n") / years).alias("loans_per_year"),
+    years = F.greatest(C.days_between("first", _date(as_of)), F.lit(30)) / F.lit(365.25)
+    return (per.join(owed, "member_id", "left")
+            .select("member_id", (F.col("n") / years).alias("loans_per_year"),
                     F.when(F.col("returned") > 0, F.col("late") / F.col("returned")).otherwise(0.0).alias("late_share"),
                     F.coalesce(F.col("median_days").cast("double"), F.lit(0.0)).alias("median_days"),
                     *[(F.col(f"n_{t}") / F.col("n")).alias(f"share_{t}") for t in S.ITEM_TYPES],
-                    (F.signum(F.coalesce("owed", F.lit(0.0))) * F.log1p(F.abs(F.coalesce("owed", F.lit(0.0)))))
-                    .alias("owed")))
+                    F.coalesce("owed", F.lit(0.0)).alias("owed")))
 
 
 def member_segments(lib: Library, k: int = 5, seed: int = 11) -> DataFrame:

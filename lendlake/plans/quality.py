@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import columns as C
 from lendlake.sources import schema as S
-from lendlake.sources.tables import Library, read_table, save_table
+from lendlake.sources.tables import Library, read_table, save_table, saved
 
 MEMBER_TABLES = ("members", "archived_members")
 
@@ -204,9 +204,12 @@ def violating_rows(lib: Library) -> dict[str, DataFrame]:
     }
 
 
-def data_quality_audit(lib: Library) -> DataFrame:
-    """Violation counts per state table and check: 23 rows, zeros included."""
-    v = violating_rows(lib)
+def data_quality_audit(lib: Library, rows: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Violation counts per state table and check: 23 rows, zeros included.
+
+    ``rows`` are the violating rows by check name, if they are at hand already.
+    """
+    v = rows or violating_rows(lib)
     counted = _union([
         v["not_null"].groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
         .withColumn("check_name", F.lit("not_null")),
@@ -233,10 +236,8 @@ def write_audit(lib: Library, folder: str, day: dt.date) -> DataFrame:
     Returns the counts as read back from what was written.
     """
     base = f"{folder.rstrip('/')}/audit_date={day.isoformat()}"
-    for name, rows in violating_rows(lib).items():
-        save_table(rows, f"{base}/rows/{name}")
-    save_table(data_quality_audit(lib), f"{base}/counts")
-    return lib.spark.read.parquet(f"{base}/counts")
+    rows = {name: saved(found, f"{base}/rows/{name}") for name, found in violating_rows(lib).items()}
+    return saved(data_quality_audit(lib, rows), f"{base}/counts")
 
 
 # -- checked load ------------------------------------------------------------

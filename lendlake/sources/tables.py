@@ -105,13 +105,16 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, which must be new, and read it back."""
+    save_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared work folder and read it back.
 
     This cuts the lineage: what follows neither plans nor computes ``df``
     again, and reads it whole even after executors are lost.
     """
-    spark = df.sparkSession
-    path = new_run_dir(work_dir(spark), label)
-    save_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return saved(df, new_run_dir(work_dir(df.sparkSession), label))
