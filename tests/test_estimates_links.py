@@ -103,15 +103,10 @@ def test_long_chain_is_one_cluster(spark):
 @pytest.mark.parametrize("scale", ["small", "medium", "odd"])
 def test_co_borrowed_titles_match_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
-    assert_same(jobs.co_borrowed_titles(spark, folder), links.CO_BORROWED_TITLES_SQL, folder)
-
-
-@pytest.mark.parametrize("scale", ["small", "odd"])
-def test_co_borrowed_titles_in_many_blocks_and_splits(spark, request, scale):
-    folder = request.getfixturevalue(scale)
-    lib = Library.open(spark, folder)
-    split = links.co_borrowed_titles(lib, block_titles=50, shard_rows=500, chunk_pairs=64)
-    assert_same(split, links.CO_BORROWED_TITLES_SQL, folder)
+    pairs = jobs.co_borrowed_titles(spark, folder)
+    assert_same(pairs, links.CO_BORROWED_TITLES_SQL, folder)
+    plan = pairs._jdf.queryExecution().toString()
+    assert "Python" not in plan and "InPandas" not in plan
 
 
 def _co_borrowed_brute_force(copies, loans, min_members, max_titles):
@@ -165,7 +160,5 @@ def test_co_borrowed_titles_against_brute_force(spark):
                                 "loans": spark.createDataFrame(loans, S.LOANS)})
     expected = _co_borrowed_brute_force(copies, loans, 3, 10)
     assert expected
-    for kw in [{}, {"block_titles": 3, "shard_rows": 8, "chunk_pairs": 5}]:
-        got = {tuple(r) for r in links.co_borrowed_titles(lib, min_members=3, max_titles_per_member=10,
-                                                          **kw).collect()}
-        assert got == expected
+    pairs = links.co_borrowed_titles(lib, min_members=3, max_titles_per_member=10)
+    assert {tuple(r) for r in pairs.collect()} == expected
