@@ -293,7 +293,10 @@ def available_copy_counts(lib: Library, type_ids: Iterable[int] | None = None) -
 
 
 def register_sql_functions(lib: Library) -> None:
-    """Registers the tables as views and two SQL functions over them.
+    """Registers views of tables and reports, and two SQL functions over them.
+
+    The views are ``loans``, ``copies``, ``loan_history`` (see
+    :func:`loan_history_details`) and ``daily_loan_totals`` (:func:`loans_by_date`).
 
     ``open_loan_count(member_id)`` and ``available_item_count(item_type_id)``
     return the counts of :func:`open_loan_counts` and
@@ -302,6 +305,8 @@ def register_sql_functions(lib: Library) -> None:
     spark: SparkSession = lib.spark
     lib.loans.createOrReplaceTempView("loans")
     lib.copies.createOrReplaceTempView("copies")
+    loan_history_details(lib).createOrReplaceTempView("loan_history")
+    loans_by_date(lib).createOrReplaceTempView("daily_loan_totals")
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION open_loan_count(m BIGINT) RETURNS INT
         RETURN (SELECT CAST(count(*) AS INT) FROM loans WHERE member_id = m AND date_returned IS NULL)

@@ -49,6 +49,8 @@ def test_sql_functions(spark, small):
     n = spark.sql("SELECT open_loan_count(7) AS n, available_item_count(99) AS z").collect()[0]
     expected = [r for r in reports.open_loan_counts(lib, [7]).collect()][0]["open_loans"]
     assert n["n"] == expected and n["z"] == 0
+    assert spark.sql("SELECT sum(total_loans) FROM daily_loan_totals").first()[0] == lib.loans.count()
+    assert spark.table("loan_history").count() == reports.loan_history_details(lib).count()
 
 
 def test_search_wildcards(spark):
