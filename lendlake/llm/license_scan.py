@@ -56,9 +56,7 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8) -> D
     n = F.size("template")
     low, high = F.ceil(n * least / (2 - least) - 1e-9), F.floor(n * (2 - least) / least + 1e-9)
     by_size = listed.select("license", "template", F.explode(F.sequence(low, high)).alias("size"))
-    longest = 2 * max(len(notice) for _, notice in templates) * (2 - least) / least
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .where(F.length("text") <= int(longest))
              .select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 1)
              .select("doc_id", "line", _bigrams("words").alias("bigrams"))
              .withColumn("size", F.size("bigrams").cast("long")))

@@ -138,3 +138,10 @@ def test_license_notices(spark):
         assert (got[k]["license"], got[k]["line"], got[k]["n_notices"]) == (name, 1, 1)
     assert (got[53]["license"], got[53]["line"], got[53]["n_notices"], got[53]["dice"]) == ("MIT", 0, 2, 1.0)
     assert all(got[k]["license"] is None and got[k]["n_notices"] == 0 for k in (50, 51, 52, 54, 55))
+
+
+def test_license_notices_in_long_lines(spark):
+    notice = "Released under the MIT License."
+    rows = [(1, notice.replace(" ", " " * 200)), (2, "*" * 500 + notice + "-" * 500), (3, " ".join([notice] * 8))]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in got} == dict.fromkeys((1, 2, 3), "MIT")
