@@ -1,74 +1,117 @@
-"""Licence notices in documents, found by comparing lines with templates.
+"""Licence notices in documents, found by comparing passages with templates.
 
-Lines and templates are normalised to lower-case letters and digits and compared by
-the Dice coefficient of their word bigrams. A line only meets the templates whose
-size would allow the coefficient: each template is listed once per bigram count
-that can reach it, and lines join on their own count.
+Texts and templates are normalised to lower-case letters and digits and compared by the
+Dice coefficient of their word bigrams. A passage may begin and end anywhere, within a
+line or over many. The best passages begin and end with runs of bigrams that
+the template holds too, so only those are compared, and only for templates of
+which the document holds enough bigrams to reach the coefficient.
 """
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.license_texts import TEMPLATES
 from lendlake.sources.tables import table_path
 
-#: Usual one-line notices by SPDX identifier.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC0-1.0", "Released into the public domain under CC0 1.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
-)
-
 
 def _words(text):
     return F.split(F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
 
 
-def _bigrams(words: str):
-    """Distinct pairs of neighbouring words of an array column."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - 1),
-                                        lambda i: F.concat_ws(" ", F.get(words, i - 1), F.get(words, i))))
+def _template_bigrams(text: str) -> list[str]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _with(value, body):
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _when_any(column: str, value):
+    return F.when(F.size(column) > 0, value)
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8) -> DataFrame:
     """(doc_id, license, dice, line, n_notices), one row per row of ``docs``.
 
-    ``license`` is the template most like any line of the document, if its
-    coefficient is at least ``least``; ties go to the earlier line, then to the
-    identifier. ``line`` counts from 0, and ``n_notices`` says how many lines are
-    notices. Documents without one, null texts among them, have nulls and 0. Rows
-    that share an id share the best notice of all of them. Other columns are ignored.
+    A notice is a passage whose coefficient with a template is at least ``least``. A
+    passage shorter than the template counts as long as it, as far as its lines have
+    words. Where notices overlap, the one that shares most bigrams with its template stands.
+    ``license`` is that of the notice with the highest coefficient; ties go to the earlier
+    line, then to the identifier. ``line`` counts from 0 and is where the notice begins;
+    ``n_notices`` counts all. Documents without one, null texts among them, have
+    nulls and 0. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    listed = (spark.createDataFrame(list(templates), "license string, notice string")
-              .select("license", _words(F.col("notice")).alias("words")).where(F.size("words") > 1)
-              .select("license", _bigrams("words").alias("template")))
-    n = F.size("template")
-    low, high = F.ceil(n * least / (2 - least) - 1e-9), F.floor(n * (2 - least) / least + 1e-9)
-    by_size = listed.select("license", "template", F.explode(F.sequence(low, high)).alias("size"))
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 1)
-             .select("doc_id", "line", _bigrams("words").alias("bigrams"))
-             .withColumn("size", F.size("bigrams").cast("long")))
-    dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (F.size("bigrams") + F.size("template"))
-    notices = lines.join(F.broadcast(by_size), "size").withColumn("dice", dice).where(F.col("dice") >= least)
-    best = F.min(F.struct((-F.col("dice")).alias("d"), "line", "license"))
-    found = (notices.groupBy("doc_id", "line").agg(F.min(F.struct((-F.col("dice")).alias("d"), "license")).alias("b"))
-             .select("doc_id", "line", "b.license", (-F.col("b.d")).alias("dice"))
-             .groupBy(F.col("doc_id").alias("_id")).agg(best.alias("b"), F.count(F.lit(1)).alias("n")))
-    return (docs.select("doc_id").join(found, F.col("doc_id") == F.col("_id"), "left")
-            .select("doc_id", "b.license", (-F.col("b.d")).alias("dice"), "b.line",
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n_notices")))
+    listed = [(name, all_) for name, text in templates if (all_ := _template_bigrams(text))]
+    distinct = [list(dict.fromkeys(all_)) for _, all_ in listed]
+    need = [math.ceil(len(t) * least / (2 - least) - 1e-9) for t in distinct]
+    longest = [int(len(t) * (2 - least) / least + 1e-9) + len(all_) - len(t) for t, (_, all_) in zip(distinct, listed)]
+    # A document with enough bigrams of a template has one of any len - need + 1 of them; long ones are rare in prose.
+    rare = {b for t, n in zip(distinct, need) for b in sorted(t, key=len, reverse=True)[:len(t) - n + 1]}
+    names, needs, limits = F.lit([name for name, _ in listed]), F.lit(need), F.lit(longest)
+    held = F.array(*(F.split(F.lit("|".join(t)), "\\|") for t in distinct))
+
+    def passages(t):
+        own = F.get(held, t)
+
+        def compared(start, end):
+            part = F.slice("bigrams", start + 1, end - start + 1)
+            return F.struct(start.alias("start"), end.alias("end"), F.size(F.array_intersect(part, own)).alias("shared"),
+                            F.size(F.array_distinct(part)).alias("size"))
+
+        def measured(p):
+            first, last = F.get("line_of", p["start"]), F.get("line_of", p["end"] + 1)
+            begin = F.array_position("line_of", first).cast("int")
+            words = F.aggregate(F.slice("line_words", first + 1, last - first + 1), F.lit(0), lambda a, b: a + b)
+            around = F.size(F.array_distinct(F.slice("bigrams", begin, words - 1)))
+            size = F.when(p["size"] >= F.size(own), p["size"]).otherwise(F.greatest(p["size"], F.least(F.size(own), around)))
+            return F.struct((-p["shared"]).alias("rank"), (-2 * p["shared"] / (size + F.size(own))).alias("minus_dice"),
+                            p["start"].alias("start"), F.get(names, t).alias("license"), p["end"].alias("end"), first.alias("line"))
+
+        def between(at):
+            numbered = F.transform(at, lambda p, k: F.struct(p.alias("p"), k.alias("k")))
+            starts = F.filter(numbered, lambda r: (r["k"] == 0) | (F.get(at, r["k"] - 1) != r["p"] - 1))
+            ends = F.filter(numbered, lambda r: (r["k"] == F.size(at) - 1) | (F.get(at, r["k"] + 1) != r["p"] + 1))
+            return _with(ends, lambda ends: F.flatten(F.transform(starts, lambda start, run: F.transform(
+                F.filter(F.slice(ends, run + 1, F.get(limits, t) + 1), lambda end, j: (end["k"] - start["k"] + 1 >= F.get(needs, t))
+                         & ((j == 0) | (end["p"] - start["p"] < F.get(limits, t)))),
+                lambda end: compared(start["p"], end["p"])))))
+
+        pairs = _with(F.filter("at", lambda i: F.array_contains(own, F.get("bigrams", i))), between)
+        close = F.filter(pairs, lambda p: 2 * p["shared"] / (p["size"] + F.size(own)) >= least)
+        return F.filter(F.transform(close, measured), lambda p: -p["minus_dice"] >= least)
+
+    def apart(kept, p):
+        return F.when(F.exists(kept, lambda k: (k["start"] <= p["end"]) & (p["start"] <= k["end"])), kept).otherwise(
+            F.concat(kept, F.array(p)))
+
+    bigrams = F.transform(F.sequence(F.lit(1), F.size("words") - 1),
+                          lambda i: F.concat_ws(" ", F.get("words", i - 1), F.get("words", i)))
+    known = sorted({b for t in distinct for b in t})
+    at = F.filter(F.sequence(F.lit(0), F.size("bigrams") - 1), lambda i: F.get("bigrams", i).isin(known))
+    near = F.filter(F.sequence(F.lit(0), F.lit(len(listed) - 1)),
+                    lambda t: (F.size("met") >= F.get(needs, t))
+                    & (F.size(F.array_intersect(F.get(held, t), "met")) >= F.get(needs, t)))
+    line_words = F.transform(F.split("text", "\n"), lambda line: F.size(F.filter(_words(line), lambda w: w != "")))
+    found = (docs.select("doc_id", "text", _words(F.col("text")).alias("words"))
+             .select("doc_id", "text", F.when(F.size("words") > 1, bigrams).alias("bigrams"))
+             .withColumn("at", F.when(F.exists("bigrams", lambda b: b.isin(sorted(rare))), at))
+             .withColumn("met", _when_any("at", F.array_distinct(F.transform("at", lambda i: F.get("bigrams", i)))))
+             .withColumn("near", _when_any("met", near))
+             .withColumn("line_words", _when_any("near", line_words))
+             .withColumn("line_of", _when_any("line_words", F.flatten(F.transform("line_words", lambda n, i: F.array_repeat(i, n)))))
+             .withColumn("passages", _when_any("line_of", F.array_sort(F.flatten(F.transform("near", passages)))))
+             .withColumn("notices", _when_any("passages", F.aggregate("passages", F.slice("passages", 1, 0), apart))))
+    best = F.array_min(F.transform("notices", lambda p: F.struct(p["minus_dice"].alias("d"), p["line"].alias("line"),
+                                                                 p["license"].alias("license"))))
+    return (found.select("doc_id", best.alias("b"), F.greatest(F.size("notices"), F.lit(0)).cast("long").alias("n_notices"))
+            .select("doc_id", "b.license", (-F.col("b.d")).alias("dice"), "b.line", "n_notices"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm import license_scan, mixing, packing, url_filter, winnowing
+from lendlake.llm import license_scan, license_texts, mixing, packing, url_filter, winnowing
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -145,3 +145,15 @@ def test_license_notices_in_long_lines(spark):
     rows = [(1, notice.replace(" ", " " * 200)), (2, "*" * 500 + notice + "-" * 500), (3, " ".join([notice] * 8))]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["license"] for r in got} == dict.fromkeys((1, 2, 3), "MIT")
+
+
+def test_license_texts_and_wordings(spark):
+    full = dict(license_texts.TEXTS)
+    rows = [("MIT", "Copyright (c) 2020 Jane Doe. Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
+            ("MIT", "MIT License\n\n" + full["MIT"].replace("free of charge", "without any charge")),
+            ("ISC", "int x;\n" + full["ISC"]), ("BSD-2-Clause", full["BSD-2-Clause"]), ("BSD-3-Clause", full["BSD-3-Clause"]),
+            ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+            (None, "The boat was released under the MIT banner.")]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license"] for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {k: name for k, (name, _) in enumerate(rows)}
