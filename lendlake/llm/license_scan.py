@@ -38,15 +38,16 @@ def _when_any(column: str, value):
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8) -> DataFrame:
-    """(doc_id, license, dice, line, n_notices), one row per row of ``docs``.
+    """(doc_id, license, dice, line, n_notices, licenses), one row per row of ``docs``.
 
     A notice is a passage whose coefficient with a template is at least ``least``. A
     passage shorter than the template counts as long as it, as far as its lines have
     words. Where notices overlap, the one that shares most bigrams with its template stands.
     ``license`` is that of the notice with the highest coefficient; ties go to the earlier
     line, then to the identifier. ``line`` counts from 0 and is where the notice begins;
-    ``n_notices`` counts all. Documents without one, null texts among them, have
-    nulls and 0. Other columns are ignored.
+    ``n_notices`` counts all, and ``licenses`` lists each licence found with its best notice,
+    in the same order. Documents without one, null texts among them, have nulls, 0 and an
+    empty list. Other columns are ignored.
     """
     listed = [(name, all_) for name, text in templates if (all_ := _template_bigrams(text))]
     distinct = [list(dict.fromkeys(all_)) for _, all_ in listed]
@@ -108,10 +109,13 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8) -> D
              .withColumn("line_of", _when_any("line_words", F.flatten(F.transform("line_words", lambda n, i: F.array_repeat(i, n)))))
              .withColumn("passages", _when_any("line_of", F.array_sort(F.flatten(F.transform("near", passages)))))
              .withColumn("notices", _when_any("passages", F.aggregate("passages", F.slice("passages", 1, 0), apart))))
-    best = F.array_min(F.transform("notices", lambda p: F.struct(p["minus_dice"].alias("d"), p["line"].alias("line"),
-                                                                 p["license"].alias("license"))))
-    return (found.select("doc_id", best.alias("b"), F.greatest(F.size("notices"), F.lit(0)).cast("long").alias("n_notices"))
-            .select("doc_id", "b.license", (-F.col("b.d")).alias("dice"), "b.line", "n_notices"))
+    ranked = F.array_sort(F.transform("notices", lambda p: F.struct(p["minus_dice"].alias("d"), p["line"].alias("line"),
+                                                                    p["license"].alias("license"))))
+    first = F.filter("ranked", lambda p, k: ~F.exists(F.slice("ranked", 1, k), lambda q: q["license"] == p["license"]))
+    licenses = F.transform(first, lambda p: F.struct(p["license"].alias("license"), (-p["d"]).alias("dice"), p["line"].alias("line")))
+    return (found.select("doc_id", ranked.alias("ranked"), F.greatest(F.size("notices"), F.lit(0)).cast("long").alias("n_notices"))
+            .select("doc_id", "n_notices", F.coalesce(licenses, F.array()).alias("licenses"))
+            .select("doc_id", *(F.get("licenses", 0)[c].alias(c) for c in ("license", "dice", "line")), "n_notices", "licenses"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

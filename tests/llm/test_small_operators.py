@@ -130,11 +130,11 @@ def test_winnowing_guarantee_and_plain_selection(spark):
 
 
 def test_license_notices(spark):
-    rows = [(k, f"Some first line.\n{notice}\nlast") for k, (_, notice) in enumerate(license_scan.TEMPLATES)]
+    rows = [(k, f"Some first line.\n{notice}\nlast") for k, (_, notice) in enumerate(license_scan.TEMPLATES, 100)]
     rows += [(50, None), (51, ""), (52, "Released under the sun."), (53, "released under THE mit license\nReleased under the MIT License!"),
              (54, "word " * 50_000), (55, "License")]
     got = {r["doc_id"]: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    for k, (name, _) in enumerate(license_scan.TEMPLATES):
+    for k, (name, _) in enumerate(license_scan.TEMPLATES, 100):
         assert (got[k]["license"], got[k]["line"], got[k]["n_notices"]) == (name, 1, 1)
     assert (got[53]["license"], got[53]["line"], got[53]["n_notices"], got[53]["dice"]) == ("MIT", 0, 2, 1.0)
     assert all(got[k]["license"] is None and got[k]["n_notices"] == 0 for k in (50, 51, 52, 54, 55))
@@ -157,3 +157,11 @@ def test_license_texts_and_wordings(spark):
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
     got = {r["doc_id"]: r["license"] for r in license_scan.scan_licenses(docs).collect()}
     assert got == {k: name for k, (name, _) in enumerate(rows)}
+
+
+def test_every_license_of_a_document(spark):
+    text = "Released under the MIT License.\nx\nThis work is licensed under the GNU General Public License, version 3.\nMIT License"
+    rows = [(1, text), (2, "none"), (3, None)]
+    got = {r["doc_id"]: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(found) for found in got[1]["licenses"]] == [("MIT", 1.0, 0), ("GPL-3.0", 1.0, 2)]
+    assert (got[1]["license"], got[1]["n_notices"], got[2]["licenses"], got[3]["licenses"]) == ("MIT", 2, [], [])
