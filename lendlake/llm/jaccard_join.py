@@ -263,6 +263,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     compared with nothing and get no component; rows that repeat an id count as
     one document. Other columns are ignored.
     """
+    if percent <= 75:
+        raise ValueError(f"percent must be above 75, not {percent}")
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null")
     summary = stored(texts.mapInArrow(_summary(size), "doc_id long, key long, n long, frequent boolean"), "summary")

@@ -108,8 +108,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
 
     A line's key is the line without space and ``\\t\\n\\v\\f\\r`` at both ends and with
     A-Z in lower case; keys of fewer than ``least_chars`` code points never go.
-    Returns all columns of ``docs`` with the new text, and adds ``n_lines`` (before)
-    and ``n_dropped``. A null text stays null and counts as one empty line; rows
+    Returns all columns of ``docs`` with the new text, and ``n_lines`` (before) and
+    ``n_dropped`` in place of any columns of these names. A null text stays null and counts as one empty line; rows
     without an id keep all their lines and take none from others; rows that share
     an id count as one document.
     """
@@ -125,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.get(F.transform(F.array(split), rest), F.lit(0)))
     n_dropped = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long")
     return (joined.withColumns({"n_lines": F.size(split).cast("long"), "n_dropped": n_dropped, "text": text})
-            .select(*docs.columns, "n_lines", "n_dropped"))
+            .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))
 
 
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

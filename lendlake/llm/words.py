@@ -13,10 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: Text worked on at once. Each byte takes some 50 bytes of memory on the way.
+SLICE_BYTES = 256 << 10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_103_515_245
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,28 +90,52 @@ class Words:
 
 
 def spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the values in each span, from one running sum over all of them."""
+    """A hash of the values in each span, from running sums over all of them.
+
+    Powers modulo 2^64 alone give one hash to certain long texts of two letters
+    whatever the base, so a second sum modulo a prime tells those apart.
+    """
     n = len(values)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers = _powers(_BASE, n)
+    powers, inverse, prime_powers, prime_inverse = _powers(n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(values * powers, out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers(_INVERSE, n)[starts] + (ends - starts).astype(np.uint64))
+    whole = (total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
+    np.cumsum(_fold((values & np.uint64(_PRIME)) * prime_powers), out=total[1:])
+    rest = (total[ends] - total[starts]) % np.uint64(_PRIME) * prime_inverse[starts] % np.uint64(_PRIME)
+    return mix(whole ^ mix(rest + np.uint64(1)))
+
+
+def _fold(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime, up to one multiple of it and a bit more."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
 
 
-_KEPT: dict[int, np.ndarray] = {}
+_KEPT: list[np.ndarray] = []
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    held = _KEPT.get(int(base))
-    if held is None or len(held) < n:
-        held = np.full(max(n, SLICE_BYTES), base, np.uint64)
+def _powers(n: int) -> list[np.ndarray]:
+    """Powers of the two bases and of their inverses, kept for the next slices."""
+    if _KEPT and len(_KEPT[0]) >= n:
+        return [held[:n] for held in _KEPT]
+    size = max(n, SLICE_BYTES)
+    made = []
+    for base in (_BASE, _INVERSE):
+        held = np.full(size, base, np.uint64)
         held[0] = 1
-        np.multiply.accumulate(held, out=held)
-        if n <= 2 * SLICE_BYTES:
-            _KEPT[int(base)] = held
-    return held[:n]
+        made.append(np.multiply.accumulate(held, out=held))
+    for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME)):
+        held = np.ones(size, np.uint64)
+        done = 1
+        while done < size:
+            more = min(done, size - done)
+            held[done:done + more] = held[:more] * np.uint64(pow(base, done, _PRIME)) % np.uint64(_PRIME)
+            done += more
+        made.append(held)
+    if n <= 2 * SLICE_BYTES:
+        _KEPT[:] = made
+    return [held[:n] for held in made]
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
