@@ -60,6 +60,13 @@ def loan_fee(days: Column) -> Column:
                   fee_for_days(days).cast(S.FEE))
 
 
+def micros(c: str | Column) -> Column:
+    """Microseconds from 1970 to a local time, the same in every session time zone."""
+    t = col(c)
+    seconds = F.datediff(t, F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECONDS"), t) * 1_000_000).cast("long")
+
+
 def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month")
 

@@ -10,6 +10,7 @@ range, so its size is bounded by the number of ranges, not by the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -41,20 +42,21 @@ def _with_range(df: DataFrame, order_col: str, splits: list[float] | None) -> Da
 
 
 def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str, where: Column | None = None,
-               ranges_from: DataFrame | None = None, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+               ranges_from: DataFrame | None = None, rows_per_range: int = ROWS_PER_RANGE,
+               then_by: Sequence[str] = ()) -> DataFrame:
     """Numbers rows ``start``, ``start + 1``, ... in ascending ``order_col``, with no gaps.
 
     With ``where``, only rows meeting it are numbered and the others get a
     null id, so accepted requests are numbered in place.  The ranges are
     chosen from ``ranges_from`` (a cheap superset of the order values, such
-    as the raw request column) or else from ``df`` itself.  ``order_col``
-    must be unique.  The ids depend only on the values, never on
+    as the raw request column) or else from ``df`` itself.  ``order_col``,
+    with ``then_by`` for rows equal in it, must be unique.  The ids depend only on the values, never on
     partitioning, so a recomputed task yields the same ids.
     """
     splits = _splits(df if ranges_from is None else ranges_from.select(order_col), order_col, rows_per_range)
     flag = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
     ranged = _with_range(df, order_col, splits).withColumn("_take", flag)
-    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_range").orderBy(order_col, *then_by).rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum(F.when(F.col("_take"), 1).otherwise(0)).over(within)
     if splits is None:
         return (ranged.withColumn(id_col, F.when(F.col("_take"), (F.lit(start) + running - 1).cast("long")))

@@ -14,6 +14,7 @@ _INT = T.IntegerType()
 _TS = T.TimestampNTZType()
 FEE = T.DecimalType(5, 2)
 MONEY = T.DecimalType(10, 2)
+MONEY_SUM = T.DecimalType(12, 2)
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
