@@ -8,14 +8,14 @@ the operator itself to pass other parameters or tables derived in Spark.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import (catalogue, circulation, daily_run, estimates, fines, links, membership, models,
-                            quality, reports, trends)
+from lendlake.plans import (accounts, catalogue, changes, circulation, daily_run, estimates, fines, links, membership,
+                            models, quality, replay, reports, sql_catalogue, trends)
 from lendlake.operators.requests import Outcome
-from lendlake.sources.tables import Library, new_run_dir, save_table, saved, table_path, work_dir
+from lendlake.sources.tables import Library, content_version, new_run_dir, save_table, saved, table_path, work_dir
 from lendlake.streaming import circulation_streams, request_streams
 from lendlake.streaming.micro_batches import BatchLog, request_stream
 
@@ -48,31 +48,32 @@ def _written(spark: SparkSession, job: str, outcome: Outcome) -> DataFrame:
 STATE_VERSION = "1"
 
 
-def _state_root(spark: SparkSession, folder: str, job: str) -> str:
-    """Where a streaming job over ``folder`` keeps its state in the shared work folder.
+def _state_root(spark: SparkSession, folder: str, job: str, tables: Iterable[str]) -> str:
+    """Where a streaming job over ``tables`` of ``folder`` keeps its state in the shared work folder.
 
-    The same folder always maps to the same place, so running the job again
-    resumes from its checkpoint instead of starting over.
+    The same files always map to the same place, so running the job again resumes
+    from its checkpoint; replaced files start over.
     """
-    key = hashlib.sha1(f"{STATE_VERSION}:{folder.rstrip('/')}".encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/streams/{job}/{key}"
+    return f"{work_dir(spark)}/streams/{job}/{STATE_VERSION}-{content_version(spark, folder, tables)}"
 
 
 def _collected(spark: SparkSession, folder: str, name: str) -> BatchLog:
     source = request_stream(spark, folder, name)
-    return request_streams.collect_requests(source, _state_root(spark, folder, f"collect_{name}"))
+    return request_streams.collect_requests(source, _state_root(spark, folder, f"collect_{name}", [name]))
 
 
 def _checkout_log(spark: SparkSession, folder: str) -> BatchLog:
     source = request_stream(spark, folder, "checkout_requests")
     return circulation_streams.stream_checkouts(_lib(spark, folder), source,
-                                                _state_root(spark, folder, "stream_checkouts"))
+                                                _state_root(spark, folder, "stream_checkouts",
+                                                            ["members", "copies", "loans", "checkout_requests"]))
 
 
 def _return_log(spark: SparkSession, folder: str) -> BatchLog:
     source = request_stream(spark, folder, "return_requests")
     return circulation_streams.stream_returns(_lib(spark, folder), source,
-                                              _state_root(spark, folder, "stream_returns"))
+                                              _state_root(spark, folder, "stream_returns",
+                                                          ["loans", "copies", "overdue_fines", "return_requests"]))
 
 
 # -- desk reports --------------------------------------------------------------
@@ -338,6 +339,38 @@ def process_repayments(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "process_repayments", circulation.process_repayments(_lib(spark, folder)))
 
 
+def process_repeat_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """As process_returns, but a loan is fined once, however often it is returned or corrected."""
+    return _written(spark, "process_repeat_returns", circulation.process_returns(_lib(spark, folder), on_repeat="skip"))
+
+
+def process_instalments(spark: SparkSession, folder: str) -> DataFrame:
+    """As process_repayments, but payments on a fine add up instead of replacing each other."""
+    return _written(spark, "process_instalments", circulation.process_repayments(_lib(spark, folder), mode="sum"))
+
+
+def replay_circulation(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "replay_circulation", replay.replay_circulation(_lib(spark, folder)))
+
+
+def merge_repeat_fines(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "merge_repeat_fines", accounts.merge_repeat_fines(_lib(spark, folder)))
+
+
+def settle_fine_credits(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "settle_fine_credits", accounts.settle_fine_credits(_lib(spark, folder)))
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, or resumes, the day's batches and lists every row of the state tables that they changed."""
+    return changes.snapshot_changes(_lib(spark, folder), f"{work_dir(spark)}/daily_circulation_run")
+
+
+def keep_counts_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings the stored counts up to date from the changes of the day's run."""
+    return changes.keep_counts_current(_lib(spark, folder), f"{work_dir(spark)}/daily_circulation_run")
+
+
 def daily_circulation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, or resumes, the day's batches below the session's shared work folder."""
     return daily_run.daily_circulation_run(_lib(spark, folder), f"{work_dir(spark)}/daily_circulation_run")
@@ -359,7 +392,8 @@ def stream_returns(spark: SparkSession, folder: str) -> DataFrame:
 def stream_repayments(spark: SparkSession, folder: str) -> DataFrame:
     lib = _lib(spark, folder)
     source = request_stream(spark, folder, "payment_requests")
-    log = circulation_streams.stream_repayments(lib, source, _state_root(spark, folder, "stream_repayments"))
+    root = _state_root(spark, folder, "stream_repayments", ["members", "overdue_fines", "repayments", "payment_requests"])
+    log = circulation_streams.stream_repayments(lib, source, root)
     return circulation_streams.repayment_fines(lib, log)
 
 
@@ -452,5 +486,13 @@ def copies_due_back_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.copies_due_back_by_day(_lib(spark, folder))
 
 
+def member_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.member_monthly_statement(_lib(spark, folder))
+
+
+def library_sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    return sql_catalogue.library_sql_views(_lib(spark, folder))
+
+
 def member_fine_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return fines.member_fine_ledger(_lib(spark, folder))

@@ -55,24 +55,28 @@ class Outcome:
     ``result`` has one row per distinct request (or the changed table, as the
     operator documents); ``tables`` holds the new state tables by name;
     ``rejected`` holds the rejected requests with their ``reason``, if the job takes requests;
-    ``added`` holds just the rows the batch created, by kind.
+    ``added`` holds just the rows the batch created, by kind; ``extra`` holds
+    other tables to keep with the new state.
     """
 
     def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame | None = None,
-                 added: dict[str, DataFrame] | None = None):
+                 added: dict[str, DataFrame] | None = None, extra: dict[str, DataFrame] | None = None):
         self.result = result
         self.tables = tables
         self.rejected = rejected
         self.added = added or {}
+        self.extra = extra or {}
 
     def write(self, folder: str, name: str) -> None:
-        """Writes the new tables as ``<folder>/<table>.parquet`` and the rejected
-        requests as ``<folder>/rejected/<name>``.  ``folder`` must be new."""
+        """Writes the new tables as ``<folder>/<table>.parquet``, the rejected requests as
+        ``<folder>/rejected/<name>`` and the ``extra`` tables as ``<folder>/<table>``.  ``folder`` must be new."""
         base = folder.rstrip("/")
         for table, df in self.tables.items():
             df.write.mode("errorifexists").parquet(f"{base}/{table}.parquet")
         if self.rejected is not None:
             self.rejected.write.mode("errorifexists").parquet(f"{base}/rejected/{name}")
+        for table, df in self.extra.items():
+            df.write.mode("errorifexists").parquet(f"{base}/{table}")
 
 
 def earliest_where(df: DataFrame, key: Sequence[str], cond: Column, flag: str, order: str = "seq") -> DataFrame:
@@ -90,3 +94,11 @@ def earliest_where(df: DataFrame, key: Sequence[str], cond: Column, flag: str, o
               .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], "_min_order"))
     on = [df[k] == firsts[f"_k{i}"] for i, k in enumerate(key)] + [df[order] == firsts["_min_order"]]
     return df.join(firsts, on, "left").select(df["*"], firsts["_min_order"].isNotNull().alias(flag))
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, by column name."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

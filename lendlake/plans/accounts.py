@@ -99,7 +99,7 @@ def merge_repeat_fines(lib: Library) -> Outcome:
     """Keeps one fine per loan, the one with the lowest id, credited with what was repaid on all.
 
     Payments on the other fines then name the kept one. ``result`` is the new
-    overdue_fines table; ``added["dropped_fines"]`` holds the fines that went, each with the
+    overdue_fines table; ``extra["dropped_fines"]`` holds the fines that went, each with the
     ``kept_fine_id`` that stands for it. A loan with one fine keeps its row as it is.
     """
     per_loan = lib.overdue_fines.groupBy(F.col("loan_id").alias("_loan")).agg(
@@ -115,7 +115,7 @@ def merge_repeat_fines(lib: Library) -> Outcome:
     repayments = (lib.repayments.join(moved, "overdue_fine_id", "left")
                   .withColumn("overdue_fine_id", F.coalesce("kept_fine_id", "overdue_fine_id"))
                   .select(*S.REPAYMENTS.fieldNames()))
-    return Outcome(merged, {"overdue_fines": merged, "repayments": repayments}, added={"dropped_fines": dropped})
+    return Outcome(merged, {"overdue_fines": merged, "repayments": repayments}, extra={"dropped_fines": dropped})
 
 
 # -- credits -----------------------------------------------------------------------
@@ -139,7 +139,7 @@ def settle_fine_credits(lib: Library) -> Outcome:
     """Pays what members owe on some fines with what they overpaid on others.
 
     Per member the smaller of total credit and total debt is moved, from and to the lowest
-    fine ids first. ``result`` is the new overdue_fines table; ``added["transfers"]`` has
+    fine ids first. ``result`` is the new overdue_fines table; ``extra["transfers"]`` has
     (member_id, from_fine_id, to_fine_id, amount). Total credit and debt are laid side by side as
     two lines cut into fines; each stretch between two cuts is one transfer.
     """
@@ -171,4 +171,4 @@ def settle_fine_credits(lib: Library) -> Outcome:
         "member_id", F.last("_from", ignorenulls=True).over(order).alias("from_fine_id"),
         F.last("_to", ignorenulls=True).over(order).alias("to_fine_id"),
         (F.coalesce(F.lead("before").over(order), "moved") - F.col("before")).cast(S.MONEY).alias("amount"))
-    return Outcome(fines, {"overdue_fines": fines}, added={"transfers": transfers})
+    return Outcome(fines, {"overdue_fines": fines}, extra={"transfers": transfers})

@@ -9,10 +9,12 @@ batch operators hand a new state to the next one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.sources import schema as S
 
@@ -78,6 +80,18 @@ class Library:
         return S.ALL_TABLES.keys()
 
 
+def content_version(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A digest of the paths, sizes and times of the files behind the named tables.
+
+    State kept for a folder carries it, so a table that was replaced is not taken for the old one. Only
+    the file listing is read, and it is added up by Spark.
+    """
+    files = spark.read.format("binaryFile").load([table_path(folder, n) for n in names])
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(one)).first()
+    return hashlib.sha1(f"{folder.rstrip('/')}:{count}:{total}".encode()).hexdigest()[:16]
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 

@@ -47,14 +47,14 @@ def test_merged_fines(spark, request, scale):
     after = lib.replace(**merged.tables)
     kept = {r["overdue_fine_id"] for r in merged.result.collect()}
     named = {r["overdue_fine_id"] for r in lib.repayments.join(lib.overdue_fines, "overdue_fine_id", "left_semi").collect()}
-    dropped = {r["overdue_fine_id"]: r["kept_fine_id"] for r in merged.added["dropped_fines"].collect()}
+    dropped = {r["overdue_fine_id"]: r["kept_fine_id"] for r in merged.extra["dropped_fines"].collect()}
     assert dropped and set(dropped.values()) <= kept and not set(dropped) & kept
     assert {r["overdue_fine_id"] for r in after.repayments.join(after.overdue_fines, "overdue_fine_id", "left_semi").collect()} == {
         dropped.get(i, i) for i in named}
     assert after.repayments.count() == lib.repayments.count()
     again = accounts.merge_repeat_fines(after)
     assert sorted(map(tuple, again.result.collect())) == sorted(map(tuple, merged.result.collect()))
-    assert again.added["dropped_fines"].count() == 0
+    assert again.extra["dropped_fines"].count() == 0
 
 
 def settled(fines):
@@ -95,7 +95,7 @@ def test_settled_credits(spark, small, monkeypatch, ids_per_range):
             old = stored[r["overdue_fine_id"]]
             changed = r["amount_repaid"] != old["amount_repaid"]
             assert r["outstanding_balance"] == (r["overdue_fine"] - r["amount_repaid"] if changed else old["outstanding_balance"])
-        assert sorted(map(tuple, outcome.added["transfers"].collect())) == sorted(moves)
+        assert sorted(map(tuple, outcome.extra["transfers"].collect())) == sorted(moves)
         again = accounts.settle_fine_credits(lib.replace(overdue_fines=outcome.result))
-        assert again.added["transfers"].collect() == [] and Decimal(0) == sum(
+        assert again.extra["transfers"].collect() == [] and Decimal(0) == sum(
             (r["amount_repaid"] - repaid[r["overdue_fine_id"]] for r in again.result.collect()), Decimal(0))
