@@ -9,7 +9,8 @@ rest, the long lists, up in the sorted sets themselves by binary search.
 
 Large groups of near copies are never paired member by member. Each set is first
 held against one hub, the set it shares most lists with; what that links is one
-component, and later searches only look for links between different components.
+component, and later searches only look for links between different components. Sets
+that stay just short of their hub meet by what sets them apart from it.
 """
 
 from __future__ import annotations
@@ -192,20 +193,78 @@ def _hub_pairs(postings: DataFrame, seeds: range, percent: int) -> DataFrame:
             .select(F.col("set_id").alias("src"), F.col("b.hub").alias("dst")))
 
 
-def _remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def _differences(percent: int):
+    """How each set differs from its hub, if they share half of their shingles or more.
+
+    ``differences`` has the shingles that only the set has, then those that only the hub has, marked
+    by inverted bits. ``probes`` is how many of the first to look up, see :func:`_pairs_within_groups`.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, linked, probes, differences = [], [], [], []
+            for a, b in zip(batch["a_shingles"], batch["b_shingles"]):
+                own, hub = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                extra, missing = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, hub), (hub, own)))
+                both, every = len(own) - len(extra), len(own) + len(missing)
+                near.append(2 * both >= every)
+                if near[-1]:
+                    linked.append(100 * both >= percent * every)
+                    probes.append(len(extra) + len(missing) - (percent * len(extra) + 100 * len(missing)) // (100 + percent))
+                    differences.append(np.concatenate([extra, ~missing]).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["set_id", "label", "hub"]).filter(pa.array(near, pa.bool_())).columns, pa.array(linked, pa.bool_()),
+                 pa.array(probes, pa.int32()), pa.array(differences, pa.list_(pa.int64()))],
+                ["set_id", "label", "hub", "linked", "probes", "differences"])
+
+    return run
+
+
+def _pairs_within_groups(held: DataFrame) -> DataFrame:
+    """Pairs of sets with one hub that may link although not both link with the hub.
+
+    Take sets x and y that differ from hub h by the shingles they lack and those they add. If x and y
+    link and x does not link with h, then x and y share more than g(y) differences, where g weighs
+    what y lacks by 100 / (100 + percent) and what it adds by percent / (100 + percent). So one of any |differences| -
+    floor(g(y)) differences of y is also one of x. Looking up the added ones first finds few others: copies
+    of one text seldom add the same, while many of them lack the same.
+    """
+    each = held.select("set_id", "label", "hub", "linked", "probes", F.posexplode("differences").alias("at", "token"))
+    x = each.where(~F.col("linked")).select("hub", "token", F.col("set_id").alias("src"), "label")
+    y = each.where("at < probes").select("hub", "token", F.col("set_id").alias("dst"), F.col("label").alias("other"))
+    return (x.join(y, ["hub", "token"]).where("label <> other")
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+
+
+def _remaining_pairs(postings: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets of different components that can still link.
 
-    A shingle's ranks in two sets bound what they share before and after it.
+    Sets are grouped by the most central set on their lists. Within a group they meet by what sets them
+    apart from it, so a large group of texts near the threshold is not paired member by member. Sets of
+    different groups meet on their lists, where a shingle's ranks in two sets bound what they
+    share before and after it.
     """
-    mixed = postings.groupBy("token").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
-    p = postings.join(mixed.select("token"), "token", "left_semi")
+    mixed = (postings.groupBy("token").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.max(F.struct("central", "set_id")).alias("top"))
+             .where("a <> b").select("token", "top"))
+    p = stored(postings.join(mixed, "token"), "mixed-lists")
+    hubs = p.groupBy("set_id", "label").agg(F.max("top").alias("top")).select("set_id", "label", F.col("top.set_id").alias("hub"))
+    held = stored(hubs.join(shingles.withColumnRenamed("shingles", "a_shingles"), "set_id")
+                  .join(shingles.select(F.col("set_id").alias("hub"), F.col("shingles").alias("b_shingles")), "hub")
+                  .select("set_id", "label", "hub", "a_shingles", "b_shingles")
+                  .mapInArrow(_differences(percent), "set_id long, label long, hub long, linked boolean, probes int, differences array<long>"),
+                  "hub-differences")
+    p = (p.drop("top").join(held.select("set_id", "hub"), "set_id", "left")
+         .withColumn("hub", F.coalesce("hub", "set_id")))
     q = p.select("token", F.col("set_id").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"),
-                 F.col("rank").alias("at"))
+                 F.col("rank").alias("at"), F.col("hub").alias("other_hub"))
     most = F.least("rank", "at") + 1 + F.least(F.col("n") - F.col("rank"), F.col("m") - F.col("at")) - 1
     near = most * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    return (p.join(q, "token").where((F.col("set_id") < F.col("dst")) & (F.col("label") != F.col("other")) & near)
-            .groupBy(F.col("set_id").alias("src"), "dst", "n", "m").agg(F.count(F.lit(1)).alias("common"))
-            .where(_reaches(percent)))
+    apart = (F.col("label") != F.col("other")) & (F.col("hub") != F.col("other_hub"))
+    between = (p.join(q, "token").where((F.col("set_id") < F.col("dst")) & apart & near)
+               .groupBy(F.col("set_id").alias("src"), "dst", "n", "m").agg(F.count(F.lit(1)).alias("common"))
+               .where(_reaches(percent)).select("src", "dst"))
+    with_hub = held.where("linked and set_id <> hub").select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
+    return between.unionByName(_pairs_within_groups(held)).unionByName(with_hub)
 
 
 def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:
@@ -250,7 +309,7 @@ def linked_sets(texts: DataFrame, sets: DataFrame, size: int, percent: int, freq
         found = stored(_links(pairs, shingles, percent), "set-links")
         links = found if links is None else links.unionByName(found)
         postings = stored(_labelled(postings, links), "candidates")
-    return connected_components(links.unionByName(_links(_remaining_pairs(postings, percent), shingles, percent)))
+    return connected_components(links.unionByName(_links(_remaining_pairs(postings, shingles, percent), shingles, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -73,3 +73,45 @@ def test_missing_ids_repeated_rows_and_no_rows(spark):
     got = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 0), (4, 4), (4, 4), (7, 4)]
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_copies_just_short_of_their_source(spark):
+    """Copies take their edits from one pool, so many link with each other but not with the text they were made from."""
+    pick = random.Random(11)
+    rows = []
+    for source, kinds in enumerate(("delete", "insert", "replace", "mixed")):
+        text = [f"s{source}w{k}" for k in range(130)]
+        pool = [(at, pick.choice(["delete", "insert", "replace"]) if kinds == "mixed" else kinds) for at in range(5, 125, 8)]
+        for copy in range(60):
+            words = list(text)
+            for at, kind in sorted(pick.sample(pool, pick.randrange(2, 6)), reverse=True):
+                new = f"e{at}" if pick.random() < 0.7 else f"n{copy}x{at}"
+                words[at:at + (kind != "insert")] = [] if kind == "delete" else [new]
+            rows.append((1000 * source + copy + 1, " ".join(words)))
+        rows.append((1000 * source + 900, " ".join(text)))
+    pick.shuffle(rows)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+           for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+
+
+def test_linked_sets_share_what_the_lookup_needs():
+    """Random sets around a hub: a link that the hub does not explain meets a looked-up difference."""
+    pick, found = random.Random(12), 0
+    for _ in range(20000):
+        hub = set(range(pick.randrange(5, 30)))
+        pool = [100 + k for k in range(6)]
+        x, y = ({k for k in hub if pick.random() > 0.15} | set(pick.sample(pool, pick.randrange(4))) for _ in range(2))
+        percent = pick.choice([76, 80, 90])
+
+        def link(a, b):
+            return 100 * len(a & b) >= percent * len(a | b)
+
+        if x and y and link(x, y) and not link(x, hub):
+            extra, missing = sorted(y - hub), sorted(hub - y)
+            pick.shuffle(missing)
+            probes = len(extra) + len(missing) - (percent * len(extra) + 100 * len(missing)) // (100 + percent)
+            looked_up = (extra + [~m for m in missing])[:probes]
+            assert set(looked_up) & ((x - hub) | {~m for m in hub - x})
+            found += 1
+    assert found > 500
