@@ -113,7 +113,8 @@ def _evidence(model: TextModel, text: Column) -> Column:
         parts = slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]))
         return pa.array(np.concatenate([np.zeros(0), *(model.evidence(b["text"]) for b in parts)]))
 
-    return score(text)
+    # Marked so that the planner keeps one call per row however many columns are made from it.
+    return score.asNondeterministic()(text)
 
 
 def _chance(log_odds: Column) -> Column:
@@ -132,7 +133,7 @@ def site_rates(scored: DataFrame) -> DataFrame:
     groups are drawn to the level above follows from how much hosts differ: like
     ``strength`` further documents at the upper level's rate.
     """
-    paths = scored.groupBy("host", "path").agg(F.sum("p").alias("good"), F.count("p").alias("n"))
+    paths = stored(scored.groupBy("host", "path").agg(F.sum("p").alias("good"), F.count("p").alias("n")), "site-sums")
     hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
     total = hosts.agg(F.sum("host_good") / F.sum("host_n"), F.var_pop(F.col("host_good") / F.col("host_n"))).first()
     mean = min(max(total[0] if total[0] is not None else 0.5, 1e-4), 1 - 1e-4)

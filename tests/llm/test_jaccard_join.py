@@ -98,7 +98,7 @@ def test_copies_just_short_of_their_source(spark):
 def test_linked_sets_share_what_the_lookup_needs():
     """Random sets around a hub: a link that the hub does not explain meets a looked-up difference."""
     pick, found = random.Random(12), 0
-    for _ in range(20000):
+    for _ in range(60000):
         hub = set(range(pick.randrange(5, 30)))
         pool = [100 + k for k in range(6)]
         x, y = ({k for k in hub if pick.random() > 0.15} | set(pick.sample(pool, pick.randrange(4))) for _ in range(2))
