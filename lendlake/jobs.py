@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import (accounts, catalogue, changes, circulation, daily_run, estimates, fines, links, membership,
-                            models, quality, replay, reports, sql_catalogue, trends)
+                            models, quality, replay, reports, shelves, sql_catalogue, trends)
 from lendlake.operators.requests import Outcome
 from lendlake.sources.tables import Library, content_version, new_run_dir, save_table, saved, table_path, work_dir
 from lendlake.streaming import circulation_streams, request_streams
@@ -361,6 +361,14 @@ def settle_fine_credits(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "settle_fine_credits", accounts.settle_fine_credits(_lib(spark, folder)))
 
 
+def refresh_copy_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "refresh_copy_statuses", shelves.refresh_copy_statuses(_lib(spark, folder)))
+
+
+def serve_waiting_list(spark: SparkSession, folder: str) -> DataFrame:
+    return shelves.serve_waiting_list(_lib(spark, folder))
+
+
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Runs, or resumes, the day's batches and lists every row of the state tables that they changed."""
     return changes.snapshot_changes(_lib(spark, folder), f"{work_dir(spark)}/daily_circulation_run")

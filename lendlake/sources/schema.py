@@ -166,6 +166,7 @@ REPAYMENT_METHODS: dict[int, str] = {1: "Cash", 2: "Card"}
 
 AVAILABLE = 1
 ON_LOAN = 2
+OVERDUE = 3
 LOST = 4
 
 # The library's email check, as an SQL LIKE pattern.
