@@ -12,8 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import (accounts, catalogue, changes, circulation, daily_run, estimates, fines, links, membership,
-                            models, quality, replay, reports, shelves, sql_catalogue, trends)
+from lendlake.plans import (accounts, catalogue, changes, circulation, daily_run, database_load, departures, estimates,
+                            fines, links, membership, models, quality, replay, reports, shelves, sql_catalogue, trends)
 from lendlake.operators.requests import Outcome
 from lendlake.sources.tables import Library, content_version, new_run_dir, save_table, saved, table_path, work_dir
 from lendlake.streaming import circulation_streams, request_streams
@@ -45,7 +45,7 @@ def _written(spark: SparkSession, job: str, outcome: Outcome) -> DataFrame:
 
 
 # Bumped whenever the stored stream state changes shape, so old state is never reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def _state_root(spark: SparkSession, folder: str, job: str, tables: Iterable[str]) -> str:
@@ -62,6 +62,11 @@ def _collected(spark: SparkSession, folder: str, name: str) -> BatchLog:
     return request_streams.collect_requests(source, _state_root(spark, folder, f"collect_{name}", [name]))
 
 
+def _day_log(spark: SparkSession, folder: str) -> BatchLog:
+    source = request_stream(spark, folder, "checkout_requests")
+    return request_streams.count_days(source, _state_root(spark, folder, "checkouts_by_day", ["checkout_requests"]))
+
+
 def _checkout_log(spark: SparkSession, folder: str) -> BatchLog:
     source = request_stream(spark, folder, "checkout_requests")
     return circulation_streams.stream_checkouts(_lib(spark, folder), source,
@@ -296,10 +301,11 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the rows set aside to a quarantine table; returns the counts per state table."""
-    loaded = quality.load_snapshot(spark, folder)
-    loaded.write_quarantine(f"{_run_folder(spark, 'load_snapshot')}/quarantine")
-    return loaded.summary
+    """Writes the kept rows as a snapshot and the rows set aside to a quarantine table beside it.
+
+    Returns the counts per state table.
+    """
+    return quality.load_snapshot(spark, folder).write(_run_folder(spark, "load_snapshot"))
 
 
 # -- batch changes ---------------------------------------------------------------
@@ -361,6 +367,14 @@ def settle_fine_credits(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "settle_fine_credits", accounts.settle_fine_credits(_lib(spark, folder)))
 
 
+def archive_departed_members(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "archive_departed_members", departures.archive_departed_members(_lib(spark, folder)))
+
+
+def prepare_database_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "prepare_database_load", database_load.prepare_database_load(_lib(spark, folder)))
+
+
 def refresh_copy_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "refresh_copy_statuses", shelves.refresh_copy_statuses(_lib(spark, folder)))
 
@@ -406,18 +420,17 @@ def stream_repayments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_checkout_counts(spark: SparkSession, folder: str) -> DataFrame:
-    log = _collected(spark, folder, "checkout_requests")
-    return request_streams.daily_checkout_counts(request_streams.distinct_requests_of(log, "checkout_requests"))
+    return request_streams.daily_checkout_counts(_day_log(spark, folder))
 
 
 def weekly_active_borrowers(spark: SparkSession, folder: str) -> DataFrame:
-    log = _collected(spark, folder, "checkout_requests")
-    return request_streams.weekly_active_borrowers(request_streams.distinct_requests_of(log, "checkout_requests"))
+    return request_streams.weekly_active_borrowers(_day_log(spark, folder))
 
 
 def desk_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    log = _collected(spark, folder, "checkout_requests")
-    return request_streams.desk_sessions(request_streams.distinct_requests_of(log, "checkout_requests"))
+    source = request_stream(spark, folder, "checkout_requests")
+    root = _state_root(spark, folder, "desk_sessions", ["checkout_requests"])
+    return request_streams.desk_sessions(request_streams.collect_sessions(source, root))
 
 
 def dedupe_request_streams(spark: SparkSession, folder: str) -> DataFrame:

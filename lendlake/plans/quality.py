@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import columns as C
 from lendlake.sources import schema as S
-from lendlake.sources.tables import Library, read_table, save_table, saved
+from lendlake.sources.tables import Library, read_table, save_table, saved, table_path
 
 MEMBER_TABLES = ("members", "archived_members")
 
@@ -261,6 +261,17 @@ class LoadedSnapshot:
     def write_quarantine(self, path: str) -> None:
         save_table(self.quarantine, path, mode="append")
 
+    def write(self, folder: str) -> DataFrame:
+        """Writes the kept rows as ``<folder>/<table>.parquet``, which opens as a library, and the
+        rows set aside as ``<folder>/quarantine``. Returns the counts per table of what was written."""
+        aside = saved(self.quarantine, f"{folder}/quarantine").select("table_name", F.lit(0).alias("kept"))
+        kept = [saved(self.tables[t], table_path(folder, t)).select(F.lit(t).alias("table_name"), F.lit(1).alias("kept"))
+                for t in S.STATE_TABLES]
+        names = self.summary.sparkSession.createDataFrame([(t,) for t in S.STATE_TABLES], "table_name string")
+        return (names.join(_union([aside, *kept]), "table_name", "left").groupBy("table_name")
+                .agg(F.count("kept").alias("rows_read"), F.count_if(F.col("kept") == 1).alias("rows_kept"),
+                     F.count_if(F.col("kept") == 0).alias("rows_set_aside")))
+
 
 def _screen(df: DataFrame, table: str) -> DataFrame:
     key = S.KEYS[table]

@@ -28,6 +28,7 @@ RETURN_RESULT = T.StructType([
 RETURNED = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("loan_id", T.LongType()),
     T.StructField("date_returned", T.DateType()), T.StructField("item_id", T.LongType())])
+OPEN_LOAN_CHANGES = T.StructType([T.StructField("member_id", T.LongType()), T.StructField("change", T.LongType())])
 LEDGER_ROWS = T.StructType(S.REPAYMENTS.fields + [T.StructField("seq", T.LongType())])
 
 
@@ -42,8 +43,10 @@ def stream_checkouts(lib: Library, source: DataFrame, root: str) -> BatchLog:
 
     Per batch: requests not seen before are screened against the members,
     the copies with every copy granted so far set On Loan, and numbered after
-    the largest loan id so far.  Written per batch: ``results``, ``loans``
-    (new loans), ``rejected`` and ``seen``.
+    the largest loan id so far.  Written per batch: ``screened`` (the requests
+    as judged), ``results``, ``loans`` (new loans), ``copies`` (the copies lent,
+    with their new status), ``open_loans`` (what the batch adds to each member's
+    open loans), ``rejected`` and ``seen``.
     """
     base_loan = max_id(lib.loans, "loan_id")
 
@@ -54,13 +57,17 @@ def stream_checkouts(lib: Library, source: DataFrame, root: str) -> BatchLog:
         copies = (lib.copies.join(lent, "item_id", "left")
                   .withColumn("item_status_id", F.when(F.col("_lent"), F.lit(S.ON_LOAN))
                               .otherwise(F.col("item_status_id"))).drop("_lent"))
-        screened = circulation.screen_checkouts(reqs, lib.members, copies)
+        screened = write_part(circulation.screen_checkouts(reqs, lib.members, copies), folder, "screened")
         out = circulation.grant_checkouts(screened, lib.loans, copies, max_of(granted, "loan_id", base_loan) + 1,
-                                          ranges_from=reqs)
+                                          ranges_from=screened)
         write_part(out.result, folder, "results")
-        write_part(out.added["loans"], folder, "loans")
+        loans = write_part(out.added["loans"], folder, "loans")
+        write_part(lib.copies.join(loans, "item_id", "left_semi").withColumn("item_status_id", F.lit(S.ON_LOAN)),
+                   folder, "copies")
+        write_part(loans.where(F.col("date_returned").isNull()).groupBy("member_id")
+                   .agg(F.count(F.lit(1)).alias("change")), folder, "open_loans")
         write_part(out.rejected, folder, "rejected")
-        write_part(_seen(reqs), folder, "seen")
+        write_part(_seen(screened), folder, "seen")
 
     return run_stream(source, root, handle)
 
@@ -75,23 +82,35 @@ def checkout_results(log: BatchLog) -> DataFrame:
 def stream_returns(lib: Library, source: DataFrame, root: str) -> BatchLog:
     """Records returns as they stream in, raising fines numbered in seq order.
 
-    Written per batch: ``results``, ``fines`` (new fines), ``returns`` (the
-    accepted returns, for the loans and copies they change), ``rejected`` and
-    ``seen``.
+    Written per batch: ``screened`` (the requests as judged), ``results``,
+    ``fines`` (new fines), ``returns`` (the accepted returns), ``rejected`` and
+    ``seen``; and, as they stand after the batch, the rows it changed: ``loans``,
+    ``copies`` and ``balances`` (older fines of the loans returned).
+    ``open_loans`` holds what the batch takes from each member's open loans.
     """
     base_fine = max_id(lib.overdue_fines, "overdue_fine_id")
 
     def handle(batch: DataFrame, batch_id: int, log: BatchLog, folder: str) -> None:
         reqs = new_requests(batch, log)
         raised = log.read("fines", S.OVERDUE_FINES)
-        screened = circulation.screen_returns(reqs, lib.loans)
+        earlier = log.read("returns", RETURNED)
+        screened = write_part(circulation.screen_returns(reqs, lib.loans), folder, "screened")
         out = circulation.settle_returns(screened, lib.loans, lib.copies, lib.overdue_fines,
-                                         max_of(raised, "overdue_fine_id", base_fine) + 1, ranges_from=reqs)
+                                         max_of(raised, "overdue_fine_id", base_fine) + 1, ranges_from=screened)
         write_part(out.result, folder, "results")
         write_part(out.added["overdue_fines"], folder, "fines")
-        write_part(out.added["returns"], folder, "returns")
+        returns = write_part(out.added["returns"], folder, "returns")
+        returned = lib.loans.join(returns, "loan_id", "left_semi")
+        write_part(circulation.loans_after_returns(returned, earlier.unionByName(returns)), folder, "loans")
+        freed = circulation.real_returns(returns)
+        write_part(circulation.copies_after_returns(lib.copies.join(freed, "item_id", "left_semi"), freed),
+                   folder, "copies")
+        older = lib.overdue_fines.unionByName(raised).join(freed, "loan_id", "left_semi")
+        write_part(circulation.refresh_balances(older, freed), folder, "balances")
+        write_part(returned.where(F.col("date_returned").isNull()).join(earlier, "loan_id", "left_anti")
+                   .groupBy("member_id").agg((-F.count(F.lit(1))).alias("change")), folder, "open_loans")
         write_part(out.rejected, folder, "rejected")
-        write_part(_seen(reqs), folder, "seen")
+        write_part(_seen(screened), folder, "seen")
 
     return run_stream(source, root, handle)
 
@@ -114,20 +133,20 @@ def returns_state(lib: Library, log: BatchLog) -> dict[str, DataFrame]:
 def stream_repayments(lib: Library, source: DataFrame, root: str) -> BatchLog:
     """Posts fine repayments to the ledger as they stream in.
 
-    Written per batch: ``ledger`` (new ledger rows with their seq),
-    ``rejected`` and ``seen``.
+    Written per batch: ``screened`` (the requests as judged), ``ledger`` (new
+    ledger rows with their seq), ``rejected`` and ``seen``.
     """
     base_id = max_id(lib.repayments, "repayment_id")
 
     def handle(batch: DataFrame, batch_id: int, log: BatchLog, folder: str) -> None:
         reqs = new_requests(batch, log)
         posted = log.read("ledger", LEDGER_ROWS)
-        screened = circulation.screen_payments(reqs, lib.members, lib.overdue_fines)
+        screened = write_part(circulation.screen_payments(reqs, lib.members, lib.overdue_fines), folder, "screened")
         out = circulation.post_payments(screened, lib.overdue_fines, lib.repayments,
-                                        max_of(posted, "repayment_id", base_id) + 1, ranges_from=reqs)
+                                        max_of(posted, "repayment_id", base_id) + 1, ranges_from=screened)
         write_part(out.added["repayments"], folder, "ledger")
         write_part(out.rejected, folder, "rejected")
-        write_part(_seen(reqs), folder, "seen")
+        write_part(_seen(screened), folder, "seen")
 
     return run_stream(source, root, handle)
 

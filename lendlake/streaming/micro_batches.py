@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.sources.schema import REQUEST_TABLES
+from lendlake.sources.tables import saved
 
 
 def request_stream(spark: SparkSession, folder: str, name: str,
@@ -38,7 +39,8 @@ def request_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(REQUEST_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+    # A stream reads a single file only by a pattern; this one fits no other name.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 class BatchLog:
@@ -103,8 +105,9 @@ def new_requests(batch: DataFrame, log: BatchLog, part: str = "seen") -> DataFra
     return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
 
 
-def write_part(df: DataFrame, folder: str, part: str) -> None:
-    df.write.mode("errorifexists").parquet(f"{folder}/{part}")
+def write_part(df: DataFrame, folder: str, part: str) -> DataFrame:
+    """Writes one part of a batch's output and returns it as written."""
+    return saved(df, f"{folder}/{part}")
 
 
 def max_of(df: DataFrame, col: str, floor: int) -> int:

@@ -1,12 +1,11 @@
 """Analytics over request streams: de-duplication, per-day and sliding-window
 counts, desk sessions, late arrivals and running open-loan counts.
 
-The streaming part keeps, per micro-batch, the requests whose seq was not
-seen before (redeliveries dropped exactly, across batches) and how many
-copies of each seq were delivered.  Window results are then computed over
-the de-duplicated requests with Spark's own ``window`` and
-``session_window`` grouping, so late rows (up to any delay) land in the
-right window and the result after the whole stream is exact.
+Each micro-batch leaves its own share of the result: counts by day, parts of
+sessions, deliveries per request.  Requests whose seq was seen before are left
+out, across batches too.  Shares add up in any order, so late rows (up to any
+delay) land in the right window, a restart goes on from the last batch, and the
+result after the whole stream is exact without going back to the requests.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.operators.ordering import prior_max
+from lendlake.operators.requests import union_all
 from lendlake.plans import circulation
 from lendlake.sources import schema as S
 from lendlake.sources.tables import Library
@@ -47,59 +47,128 @@ def distinct_requests_of(log: BatchLog, name: str) -> DataFrame:
     return log.read("requests", S.REQUEST_TABLES[name])
 
 
-def daily_checkout_counts(requests: DataFrame) -> DataFrame:
-    """Requests, distinct members and distinct copies per one-day tumbling window."""
-    return (requests.groupBy(F.window("requested_at", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.countDistinct("member_id").alias("members"),
-                 F.countDistinct("item_id").alias("copies"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "requests", "members", "copies"))
+# -- requests by day -----------------------------------------------------------
 
+DAY_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("counted", T.StringType()),
+                           T.StructField("n", T.LongType())])
 
-def weekly_active_borrowers(requests: DataFrame) -> DataFrame:
-    """Distinct members and requests in seven-day windows starting at every midnight."""
-    return (requests.groupBy(F.window("requested_at", "7 days", "1 day").alias("w"))
-            .agg(F.countDistinct("member_id").alias("members"), F.count(F.lit(1)).alias("requests"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+
+def _first_met(fresh: DataFrame, log: BatchLog, folder: str, key: str, part: str) -> DataFrame:
+    """Writes the (day, key) pairs of a batch that no earlier batch has met."""
+    pairs = T.StructType([T.StructField("day", T.DateType()), T.StructField(key, T.LongType())])
+    met = fresh.where(F.col("day").isNotNull() & F.col(key).isNotNull()).select("day", key).distinct()
+    return write_part(met.join(log.read(part, pairs), ["day", key], "left_anti"), folder, part)
+
+
+def _count_by_day(df: DataFrame, counted: str) -> DataFrame:
+    return (df.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+            .select("day", F.lit(counted).alias("counted"), "n"))
+
+
+def count_days(source: DataFrame, root: str) -> BatchLog:
+    """Counts check-out requests by day as they stream in.
+
+    Written per batch: ``days`` (what the batch adds to each day's requests,
+    members and copies), ``members`` and ``copies`` (who and what was first met
+    on a day) and ``seen``.  All of it adds up, so a late request only adds to its
+    own day, and longer windows are put together from days.
+    """
+    def handle(batch: DataFrame, batch_id: int, log: BatchLog, folder: str) -> None:
+        fresh = (new_requests(batch, log).select("seq", F.to_date("requested_at").alias("day"), "member_id", "item_id")
+                 .persist())
+        members = _first_met(fresh, log, folder, "member_id", "members")
+        copies = _first_met(fresh, log, folder, "item_id", "copies")
+        write_part(union_all([_count_by_day(fresh, "requests"), _count_by_day(members, "members"),
+                              _count_by_day(copies, "copies")]), folder, "days")
+        write_part(fresh.select("seq"), folder, "seen")
+        fresh.unpersist()
+
+    return run_stream(source, root, handle)
+
+
+def daily_checkout_counts(log: BatchLog) -> DataFrame:
+    """Requests, distinct members and distinct copies per day, from the counts of :func:`count_days`."""
+    return (log.read("days", DAY_COUNTS).groupBy("day")
+            .agg(*[F.coalesce(F.sum(F.when(F.col("counted") == c, F.col("n"))), F.lit(0)).alias(c)
+                   for c in ("requests", "members", "copies")]))
+
+
+def weekly_active_borrowers(log: BatchLog, days: int = 7) -> DataFrame:
+    """Distinct members and requests in windows of ``days`` days starting at every midnight.
+
+    A day belongs to the windows that start on it or up to ``days - 1`` days before.
+    """
+    requests = (log.read("days", DAY_COUNTS).where("counted = 'requests'")
+                .select("day", F.lit(None).cast("long").alias("member_id"), "n"))
+    members = log.read("members", T.StructType([T.StructField("day", T.DateType()),
+                                                T.StructField("member_id", T.LongType())]))
+    start = F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day")).cast("array<timestamp_ntz>"))
+    return (requests.unionByName(members.withColumn("n", F.lit(0).cast("long")))
+            .select(start.alias("window_start"), "member_id", "n")
+            .groupBy("window_start").agg(F.countDistinct("member_id").alias("members"), F.sum("n").alias("requests"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {days} DAYS")).alias("window_end"),
                     "members", "requests"))
 
 
-def desk_sessions(requests: DataFrame, gap_minutes: int = 30, block: str = "1 hour") -> DataFrame:
-    """Per member, requests less than ``gap_minutes`` apart form one desk visit.
+# -- desk sessions -------------------------------------------------------------
+
+SESSIONS = T.StructType([
+    T.StructField("member_id", T.LongType()), T.StructField("session_start", T.TimestampNTZType()),
+    T.StructField("session_end", T.TimestampNTZType()), T.StructField("requests", T.LongType())])
+
+
+def sessions_in_blocks(requests: DataFrame, gap_minutes: int = 30, block: str = "1 hour") -> DataFrame:
+    """Sessions as far as they lie within one time block.
 
-    Sessions are found per (member, time block) with ``session_window``, so a
-    very busy member is spread over many tasks.  Only a block's first and
-    last session can continue across the block edge; those edge sessions (at
-    most two per block) are chained per member in time order and merged when
-    the next one starts less than the gap after the previous one ends.
+    Grouping by (member, block) spreads a very busy member over many tasks and
+    leaves a few sessions per hour of theirs, however many requests they make.
     """
     # session_window also joins a request exactly one gap after the previous
     # one; timestamps are in microseconds, so one microsecond less gives
     # "less than the gap".
     gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
-    blocked = requests.withColumn("_block", F.window("requested_at", block).start)
-    local = (blocked.groupBy("member_id", "_block", F.session_window("requested_at", gap).alias("s"))
-             .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
-                  F.count(F.lit(1)).alias("requests")))
-    edges = local.groupBy("member_id", "_block").agg(F.min("session_start").alias("_first"),
-                                                     F.max("session_end").alias("_last"))
-    tagged = (local.join(edges, ["member_id", "_block"])
-              .withColumn("_edge", (F.col("session_start") == F.col("_first")) | (F.col("session_end") == F.col("_last"))))
-    inner = tagged.where(~F.col("_edge")).select("member_id", "session_start", "session_end", "requests")
-    edge = tagged.where(F.col("_edge"))
-    order = Window.partitionBy("member_id").orderBy("session_start")
-    prev_end = F.lag("session_end").over(order)
-    joins_prev = (F.col("session_start") == F.col("_first")) & prev_end.isNotNull() & (
-        F.col("session_start") < prev_end + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
-    grouped = (edge.withColumn("_new", F.when(joins_prev, 0).otherwise(1))
-               .withColumn("_group", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    merged = (grouped.groupBy("member_id", "_group")
-              .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                   F.sum("requests").alias("requests"))
-              .select("member_id", "session_start", "session_end", F.col("requests").cast("long")))
-    return inner.unionByName(merged)
+    return (requests.withColumn("_block", F.window("requested_at", block).start)
+            .groupBy("member_id", "_block", F.session_window("requested_at", gap).alias("s"))
+            .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
+                 F.count(F.lit(1)).alias("requests"))
+            .select(*SESSIONS.fieldNames()))
+
+
+def joined_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Whole sessions from parts found in different blocks or batches.
+
+    A part continues the session before it if it starts less than the gap
+    after the latest request so far; parts may overlap.
+    """
+    order = Window.partitionBy("member_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("session_start") < reached + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    return (parts.withColumn("_new", F.when(continues, 0).otherwise(1))
+            .withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("member_id", "_session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("requests").alias("requests"))
+            .select(*SESSIONS.fieldNames()))
+
+
+def collect_sessions(source: DataFrame, root: str) -> BatchLog:
+    """Finds the sessions of each batch as requests stream in; written per batch: ``sessions`` and ``seen``."""
+    def handle(batch: DataFrame, batch_id: int, log: BatchLog, folder: str) -> None:
+        fresh = new_requests(batch, log).select("seq", "member_id", "requested_at").persist()
+        write_part(joined_sessions(sessions_in_blocks(fresh)), folder, "sessions")
+        write_part(fresh.select("seq"), folder, "seen")
+        fresh.unpersist()
+
+    return run_stream(source, root, handle)
 
 
+def desk_sessions(log: BatchLog) -> DataFrame:
+    """Per member, requests less than 30 minutes apart form one desk visit, across all batches."""
+    return joined_sessions(log.read("sessions", SESSIONS))
+
+
+# -- redelivered requests ------------------------------------------------------
+
 def deduplicated(log: BatchLog, name: str) -> DataFrame:
     """source, seq, requested_at and deliveries of every distinct request seen."""
     deliveries = log.read("deliveries", DELIVERIES).groupBy("seq").agg(F.sum("deliveries").alias("deliveries"))
@@ -134,20 +203,16 @@ def late_arrivals(lib: Library, sources: tuple[str, ...] = LATE_SOURCES) -> Data
 def open_loans_running(lib: Library, checkouts: BatchLog, returns: BatchLog) -> DataFrame:
     """Each member's open loans after the streamed check-outs and returns.
 
-    Open loans in the starting loans, minus those closed by an accepted
-    return (a loan returned twice closes once), plus granted check-outs
-    requested without a return date.
+    The open loans of the starting tables plus the changes that each batch of
+    either stream wrote: check-outs granted without a return date add one,
+    the first accepted return of an open loan takes one away.
     """
     start = lib.loans.where(F.col("date_returned").isNull()).groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("_open"))
-    returned = returns.read("returns", cs.RETURNED).select("loan_id").distinct()
-    closed = (lib.loans.where(F.col("date_returned").isNull()).join(returned, "loan_id", "left_semi")
-              .groupBy("member_id").agg(F.count(F.lit(1)).alias("_closed")))
-    opened = (checkouts.read("loans", S.LOANS).where(F.col("date_returned").isNull())
-              .groupBy("member_id").agg(F.count(F.lit(1)).alias("_opened")))
-    n = F.coalesce("_open", F.lit(0)) - F.coalesce("_closed", F.lit(0)) + F.coalesce("_opened", F.lit(0))
-    return (lib.members.select("member_id").join(start, "member_id", "left").join(closed, "member_id", "left")
-            .join(opened, "member_id", "left").select("member_id", n.cast("long").alias("open_loans")))
+        F.count(F.lit(1)).alias("change"))
+    changes = union_all([start, *[log.read("open_loans", cs.OPEN_LOAN_CHANGES) for log in (checkouts, returns)]])
+    counts = changes.groupBy("member_id").agg(F.sum("change").alias("_open"))
+    return (lib.members.select("member_id").join(counts, "member_id", "left")
+            .select("member_id", F.coalesce("_open", F.lit(0)).alias("open_loans")))
 
 
 def open_loans_batch(lib: Library) -> DataFrame:

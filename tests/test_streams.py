@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake import jobs
 from lendlake.plans import circulation
+from lendlake.sources import schema as S
 from lendlake.sources.tables import Library
 from lendlake.streaming import circulation_streams as cs
 from lendlake.streaming import request_streams as rs
@@ -113,6 +114,47 @@ def test_open_loans_running_matches_batch(spark, small):
     assert got == want
 
 
+@pytest.mark.parametrize("name, collect", [("daily_checkout_counts", rs.count_days),
+                                           ("weekly_active_borrowers", rs.count_days),
+                                           ("desk_sessions", rs.collect_sessions)])
+def test_window_state_survives_a_restart(spark, tmp_path, small, name, collect):
+    parts = _split(spark, Library.open(spark, small), "checkout_requests", str(tmp_path / "parts"))
+    folder, target = _stream_folder(tmp_path, "checkout_requests")
+    for upto in (1, 3, 3):
+        _stage(parts, target, upto)
+        log = collect(request_stream(spark, folder, "checkout_requests", 1), str(tmp_path / "s"))
+    assert len(log.committed()) == 3
+    assert_same(getattr(rs, name)(log), getattr(rs, name.upper() + "_SQL"), small)
+
+
+def test_batches_write_the_rows_they_change(spark, tmp_path, small):
+    lib = Library.open(spark, small)
+    logs = {}
+    for name, run in (("checkout_requests", cs.stream_checkouts), ("return_requests", cs.stream_returns)):
+        parts = _split(spark, lib, name, str(tmp_path / f"{name}-parts"))
+        folder, target = _stream_folder(tmp_path / name, name)
+        for upto in (2, 3):
+            _stage(parts, target, upto)
+            logs[name] = run(lib, request_stream(spark, folder, name, 1), str(tmp_path / f"{name}-state"))
+    checkouts, returns = logs["checkout_requests"], logs["return_requests"]
+    lent = {tuple(r) for r in checkouts.read("copies", S.COPIES).collect()}
+    after = {tuple(r) for r in circulation.process_checkouts(lib).tables["copies"].collect()}
+    assert lent == after - {tuple(r) for r in lib.copies.collect()}
+
+    batch = circulation.process_returns(lib).tables
+    for part, table, key in (("loans", "loans", "loan_id"), ("copies", "copies", "item_id"),
+                             ("balances", "overdue_fines", "overdue_fine_id")):
+        latest = {}
+        for _, batch_folder in sorted(returns.committed().items()):
+            rows = spark.read.parquet(f"{batch_folder}/{part}").select(*S.STATE_TABLES[table].fieldNames()).collect()
+            latest.update({r[key]: tuple(r) for r in rows})
+        # No fine of this small table is older than the return of its loan.
+        assert latest or part == "balances"
+        assert latest.items() <= {r[key]: tuple(r) for r in batch[table].collect()}.items()
+    got = {tuple(r) for r in rs.open_loans_running(lib, checkouts, returns).collect()}
+    assert got == {tuple(r) for r in rs.open_loans_batch(lib).collect()}
+
+
 def test_redelivered_rows_count_once(spark, tmp_path, small):
     lib = Library.open(spark, small)
     parts = _split(spark, lib, "checkout_requests", str(tmp_path / "parts"))
@@ -126,7 +168,6 @@ def test_redelivered_rows_count_once(spark, tmp_path, small):
 def test_sessions_across_block_edges_match_brute_force(spark):
     import datetime as dt
     import random
-    from lendlake.streaming.request_streams import desk_sessions
     # Made-up request times for three members, many crossing hour edges.
     rnd = random.Random(3)
     rows, seq = [], 0
@@ -137,7 +178,11 @@ def test_sessions_across_block_edges_match_brute_force(spark):
             seq += 1
             rows.append((seq, m, t))
     df = spark.createDataFrame(rows, "seq long, member_id long, requested_at timestamp_ntz")
-    got = sorted(tuple(r) for r in desk_sessions(df, block="1 hour").collect())
+    # The same requests found in two batches, every third one in the second.
+    batches = [df.where("seq % 3 > 0"), df.where("seq % 3 = 0")]
+    whole = rs.joined_sessions(rs.sessions_in_blocks(df))
+    parts = [rs.joined_sessions(rs.sessions_in_blocks(b)) for b in batches]
+    joined = rs.joined_sessions(parts[0].unionByName(parts[1]))
     want = []
     for m in (1, 2, 3):
         ts = sorted(t for _, mm, t in rows if mm == m)
@@ -151,4 +196,5 @@ def test_sessions_across_block_edges_match_brute_force(spark):
                 start, n = t, 1
             prev = t
         want.append((m, start, prev, n))
-    assert got == sorted(want)
+    for got in (whole, joined):
+        assert sorted(tuple(r) for r in got.collect()) == sorted(want)
