@@ -86,13 +86,15 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """(doc_id, line) of the lines that a document with a smaller id holds too.
 
     Fingerprints keep all 64 bits of a hash, so that a unique line is only lost
-    if its whole hash equals another's.
+    if its whole hash equals another's. There are enough shards for all lines,
+    which hashing spreads evenly, and a shard with very frequent ones has more parts.
     """
-    counts = (lines.groupBy("hash").agg(F.count(F.lit(1)).alias("count"), F.min("doc_id").alias("first_doc"),
-                                        F.max("doc_id").alias("last_doc"))
+    lines = stored(lines, "line-hashes")
+    counts = (lines.groupBy("hash")
+              .agg(F.count(F.lit(1)).alias("count"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
               .where("first_doc <> last_doc").drop("last_doc"))
     counts = stored(counts, "repeated-lines")
-    shards = max(LEAST_SHARDS, -(-counts.count() // SHARD_KEYS))
+    shards = max(LEAST_SHARDS, -(-counts.count() // SHARD_KEYS), -(-lines.count() // TASK_LINES))
     shard = F.pmod("hash", F.lit(shards)).alias("shard")
     index = stored(counts.select(shard, "*").groupBy("shard").applyInPandas(_build, _INDEX), "line-index")
     tasks = index.select(F.col("shard").alias("of"), F.col("parts").alias("tasks"))
