@@ -121,9 +121,20 @@ def _cut(min_words: int):
 
 
 def _repeated(windows: DataFrame, key: str, places) -> DataFrame:
-    """The windows whose hash occurs at two places or more, ``places`` being summed."""
-    often = windows.groupBy(key).agg(F.sum(places).alias("n")).where("n > 1").select(key)
-    return windows.join(often, key, "left_semi")
+    """The windows whose hash occurs at two places or more, ``places`` being summed.
+
+    A hash with more than one task's share of these windows is dealt over as many
+    tasks as it has shares. There are fewer such hashes than tasks, so every task
+    can be told of them.
+    """
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    often = stored(windows.groupBy(key).agg(F.sum(places).alias("n")).where("n > 1"), "repeated-windows")
+    total = often.agg(F.sum("n")).first()[0] or 1
+    often = often.select(key, F.ceil(F.col("n") * tasks / total).alias("shares"))
+    part = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("shares", F.lit(1)))
+    dealt = windows.join(F.broadcast(often.where("shares > 1")), key, "left").withColumn("part", part).drop("shares")
+    answers = often.select(key, F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("part"))
+    return dealt.join(answers, [key, "part"], "left_semi").drop("part")
 
 
 def _places(windows: DataFrame) -> DataFrame:
@@ -144,9 +155,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     named = texts.where("doc_id is not null")
     short = named.mapInArrow(_short_windows(min_words),
                              "doc_id long, hash long, new int, twice_hash long, place int")
-    twice = stored(_repeated(short, "hash", F.col("new")).select("doc_id", "twice_hash", "place"), "windows")
-    candidates = stored(_places(_repeated(twice.distinct(), "twice_hash", F.lit(1))), "window-places")
-    full = named.join(candidates, "doc_id").mapInArrow(_full_windows(min_words), "doc_id long, hash long, place int")
+    twice = stored(_repeated(short, "hash", F.col("new")).select("doc_id", "twice_hash", "place").distinct(), "windows")
+    candidates = stored(_places(_repeated(twice, "twice_hash", F.lit(1))), "window-places")
+    full = stored(named.join(candidates, "doc_id")
+                  .mapInArrow(_full_windows(min_words), "doc_id long, hash long, place int"), "full-windows")
     found = _places(_repeated(full, "hash", F.lit(1)))
     unnamed = texts.where("doc_id is null").withColumn("places", F.lit(None).cast("array<int>"))
     return (named.join(found, "doc_id", "left").unionByName(unnamed)
