@@ -120,16 +120,18 @@ def _cut(min_words: int):
     return run
 
 
-def _repeated(windows: DataFrame, key: str, places) -> DataFrame:
+def _repeated(windows: DataFrame, key: str, places, total: int | None = None) -> DataFrame:
     """The windows whose hash occurs at two places or more, ``places`` being summed.
 
-    A hash with more than one task's share of these windows is dealt over as many
-    tasks as it has shares. There are fewer such hashes than tasks, so every task
-    can be told of them.
+    A hash with more than one task's share of ``total`` windows (by default all
+    these) is dealt over as many tasks as it has shares. There are about as many such
+    hashes as tasks at most, so every task can be told of them.
     """
     tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    often = stored(windows.groupBy(key).agg(F.sum(places).alias("n")).where("n > 1"), "repeated-windows")
-    total = often.agg(F.sum("n")).first()[0] or 1
+    often = windows.groupBy(key).agg(F.sum(places).alias("n")).where("n > 1")
+    if total is None:
+        often = stored(often, "repeated-windows")
+        total = often.agg(F.sum("n")).first()[0] or 1
     often = often.select(key, F.ceil(F.col("n") * tasks / total).alias("shares"))
     part = F.pmod(F.xxhash64("doc_id", "place"), F.coalesce("shares", F.lit(1)))
     dealt = windows.join(F.broadcast(often.where("shares > 1")), key, "left").withColumn("part", part).drop("shares")
@@ -157,9 +159,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
                              "doc_id long, hash long, new int, twice_hash long, place int")
     twice = stored(_repeated(short, "hash", F.col("new")).select("doc_id", "twice_hash", "place").distinct(), "windows")
     candidates = stored(_places(_repeated(twice, "twice_hash", F.lit(1))), "window-places")
-    full = stored(named.join(candidates, "doc_id")
-                  .mapInArrow(_full_windows(min_words), "doc_id long, hash long, place int"), "full-windows")
-    found = _places(_repeated(full, "hash", F.lit(1)))
+    full = named.join(candidates, "doc_id").mapInArrow(_full_windows(min_words), "doc_id long, hash long, place int")
+    # Full windows are at least as many as the shorter ones they hold, up to the ends of passages. Taking the
+    # number of those leaves this step in one job with the next, which uses the same shuffled texts.
+    found = _places(_repeated(full, "hash", F.lit(1), max(1, twice.count())))
     unnamed = texts.where("doc_id is null").withColumn("places", F.lit(None).cast("array<int>"))
     return (named.join(found, "doc_id", "left").unionByName(unnamed)
             .select("doc_id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
