@@ -56,16 +56,21 @@ class Outcome:
     operator documents); ``tables`` holds the new state tables by name;
     ``rejected`` holds the rejected requests with their ``reason``, if the job takes requests;
     ``added`` holds just the rows the batch created, by kind; ``extra`` holds
-    other tables to keep with the new state.
+    other tables to keep with the new state.  ``changed`` holds, by state table, the whole
+    rows that the batch added or altered, and ``removed`` the rows that it took out, so the
+    new tables can also be had from the old ones without writing them anew.
     """
 
     def __init__(self, result: DataFrame, tables: dict[str, DataFrame], rejected: DataFrame | None = None,
-                 added: dict[str, DataFrame] | None = None, extra: dict[str, DataFrame] | None = None):
+                 added: dict[str, DataFrame] | None = None, extra: dict[str, DataFrame] | None = None,
+                 changed: dict[str, DataFrame] | None = None, removed: dict[str, DataFrame] | None = None):
         self.result = result
         self.tables = tables
         self.rejected = rejected
         self.added = added or {}
         self.extra = extra or {}
+        self.changed = changed or {}
+        self.removed = removed or {}
 
     def write(self, folder: str, name: str) -> None:
         """Writes the new tables as ``<folder>/<table>.parquet``, the rejected requests as

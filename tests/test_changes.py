@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake import jobs
+from lendlake.operators import row_changes
 from lendlake.plans import changes, daily_run
 from lendlake.sources import schema as S
 from lendlake.sources.tables import Library, content_version
@@ -19,10 +20,25 @@ def same(a, b):
 def test_row_changes(spark):
     old = spark.createDataFrame([(1, "a", None), (2, "b", 2), (3, "c", 3), (4, None, None)], "id long, name string, n int")
     new = spark.createDataFrame([(1, "a", None), (2, "b ", 2), (4, None, 0), (5, "e", 5)], "id long, name string, n int")
-    found = changes.row_changes(old, new, "id")
+    found = row_changes.row_changes(old, new, "id")
     assert {(r["row_key"], r["change"]) for r in found.collect()} == {(2, "changed"), (3, "removed"), (4, "changed"), (5, "added")}
-    assert same(changes.with_changes(old, found, "id"), new)
-    assert changes.row_changes(old, old, "id").count() == 0
+    assert same(row_changes.with_changes(old, found, "id"), new)
+    assert row_changes.row_changes(old, old, "id").count() == 0
+
+
+def test_changes_follow_each_other(spark):
+    schema = "id long, name string"
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema)
+    cols = ["id", "name"]
+    first = row_changes.as_changes("id", spark.createDataFrame([(2, "x"), (4, "d"), (3, "c")], schema),
+                                   spark.createDataFrame([(1, "a")], schema), cols)
+    second = row_changes.as_changes("id", spark.createDataFrame([(1, "back"), (2, None)], schema),
+                                    spark.createDataFrame([(4, "d")], schema), cols)
+    both = row_changes.followed_by(first, second)
+    step_by_step = row_changes.with_changes(row_changes.with_changes(old, first, "id"), second, "id")
+    assert same(row_changes.with_changes(old, both, "id"), step_by_step)
+    assert sorted(map(tuple, step_by_step.collect())) == [(1, "back"), (2, None), (3, "c")]
+    assert same(row_changes.compared(old, both, "id"), row_changes.row_changes(old, step_by_step, "id"))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +54,7 @@ def test_old_tables_and_changes_give_the_new_ones(run):
     run_dir, found = changes.changes_of_run(lib, root, daily_run.RUN_DAY)
     listed = changes.snapshot_changes(lib, root)
     for name, key in S.KEYS.items():
-        assert same(changes.with_changes(lib[name], found[name], key), new[name]), name
+        assert same(row_changes.with_changes(lib[name], found[name], key), new[name]), name
         n = {r["change"]: r["count"] for r in listed.where(F.col("table_name") == name).groupBy("change").count().collect()}
         assert lib[name].count() + n.get("added", 0) - n.get("removed", 0) == new[name].count()
     assert listed.select("table_name", "row_key").distinct().count() == listed.count() > 0
