@@ -1,11 +1,11 @@
 """A quality classifier that weighs each document's text against its site.
 
 A logistic model of words and letter pairs, trained on labelled documents, gives
-each text's evidence. Sites (hosts) and their sections (paths) are then judged by
-grouped means of that evidence over all documents: a section's rate is drawn
-towards its host's, and a host's towards the whole corpus's, the more the fewer
-documents it has. A document's probability combines its evidence with its
-section's rate.
+each text's evidence. Sites (hosts) and their sections (paths) are judged by the labels
+of their documents: a section's rate is drawn towards its host's, and a host's towards
+that of all, the more the fewer labels it has. A document's probability combines its
+text's evidence with its section's rate. Documents are dealt into folds, and each takes
+the rate that the labels of the other folds give, so its own label is never counted.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from lendlake.llm.words import Words, slices
 from lendlake.sources.tables import stored, table_path
 
 SAMPLE_ROWS = 10_000
+FOLDS = 5
+MOST_STRENGTH = 1000.0
 _WORD_CELLS = 1 << 17
 _PAIRS = 1 << 16
 _RATIOS = 11
@@ -126,22 +128,51 @@ def _log_odds(rate: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def site_rates(scored: DataFrame) -> DataFrame:
-    """(host, path, rate): the expected share of good documents of each section.
+def _fold(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit("fold")), F.lit(FOLDS)).cast("int")
 
-    ``scored`` has host, path and p, the chance by text alone. How strongly small
-    groups are drawn to the level above follows from how much hosts differ: like
-    ``strength`` further documents at the upper level's rate.
+
+def _strength(hosts: DataFrame) -> float:
+    """How many labelled documents a host needs to count as much as the level above it.
+
+    It follows from the share of the variance that lies between hosts (host_good, host_n), beyond
+    what their numbers of documents would give by chance: none gives the upper bound.
+    """
+    rate = F.col("host_good") / F.col("host_n")
+    row = hosts.where("host_n > 0").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("host_n").alias("n"), F.sum("host_good").alias("good"),
+        F.sum(F.col("host_n") * F.col("host_n")).alias("squares"), F.sum(F.col("host_good") * rate).alias("between"),
+        F.sum(F.col("host_good") * (1 - rate)).alias("within")).first()
+    if row["k"] < 2 or row["n"] <= row["k"]:
+        return MOST_STRENGTH
+    between = (row["between"] - row["good"] ** 2 / row["n"]) / (row["k"] - 1)
+    within = row["within"] / (row["n"] - row["k"])
+    size = (row["n"] - row["squares"] / row["n"]) / (row["k"] - 1)
+    shared = between - within
+    return min(max(size * within / shared, 2.0), MOST_STRENGTH) if shared > 0 else MOST_STRENGTH
+
+
+def site_rates(rows: DataFrame) -> DataFrame:
+    """(host, path, fold, rate): the share of good documents of each section, by the labels outside the fold.
+
+    ``rows`` has host, path, fold and good (0 to 1, null without a label) of every document. A section's
+    rate is drawn towards its host's, and a host's towards that of all, the more the fewer labels it has.
     """
-    paths = stored(scored.groupBy("host", "path").agg(F.sum("p").alias("good"), F.count("p").alias("n")), "site-sums")
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    total = hosts.agg(F.sum("host_good") / F.sum("host_n"), F.var_pop(F.col("host_good") / F.col("host_n"))).first()
-    mean = min(max(total[0] if total[0] is not None else 0.5, 1e-4), 1 - 1e-4)
-    strength = min(max(mean * (1 - mean) / max(total[1] or 0.0, 1e-9) - 1, 2.0), 1000.0)
-    host = hosts.select(F.col("host").alias("_host"),
-                        ((F.col("host_good") + strength * mean) / (F.col("host_n") + strength)).alias("host_rate"))
-    return (paths.join(host, F.col("host").eqNullSafe(F.col("_host")))
-            .select("host", "path", ((F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("rate")))
+    others = [F.col("fold") != f for f in range(FOLDS)]
+    sums = F.array(*[F.struct(F.coalesce(F.sum(F.when(o, F.col("good"))), F.lit(0.0)).alias("good"),
+                              F.count(F.when(o, F.col("good"))).cast("double").alias("n")) for o in others])
+    paths = stored(rows.groupBy("host", "path").agg(sums.alias("sums"))
+                   .select("host", "path", F.posexplode("sums").alias("fold", "s")).select("host", "path", "fold", "s.*"), "site-sums")
+    hosts = paths.groupBy("host", "fold").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
+    # Each label is in the sums of all folds but its own.
+    strength = _strength(hosts.groupBy("host").agg(*[(F.sum(c) / (FOLDS - 1)).alias(c) for c in ("host_good", "host_n")]))
+    # One row per fold.
+    top = hosts.groupBy("fold").agg(((F.sum("host_good") + 1) / (F.sum("host_n") + 2)).alias("mean"))
+    host = hosts.join(F.broadcast(top), "fold").select(
+        F.col("host").alias("_host"), F.col("fold").alias("_fold"),
+        ((F.col("host_good") + strength * F.col("mean")) / (F.col("host_n") + strength)).alias("host_rate"))
+    return (paths.join(host, F.col("host").eqNullSafe(F.col("_host")) & (F.col("fold") == F.col("_fold")))
+            .select("host", "path", "fold", ((F.col("good") + strength * F.col("host_rate")) / (F.col("n") + strength)).alias("rate")))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
@@ -149,21 +180,24 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     """``docs`` with ``evidence``, ``site_rate``, ``probability`` and ``keep``.
 
     ``labels`` has doc_id and good. The text model is fitted on the ``sample_rows``
-    labelled documents whose ids have the smallest hashes; site rates cover all
-    documents. A document is kept from a probability of ``least`` on. A null text
+    labelled documents whose ids have the smallest hashes; site rates use all
+    labels. A document is kept from a probability of ``least`` on. A null text
     counts as empty, a null host or path is a site of its own, and rows that repeat
     a document are judged alike. Columns named like the new ones are replaced.
     """
     sample = labels.where("good is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     model = train(docs.select("doc_id", "text").join(sample.select("doc_id", "good"), "doc_id"))
+    known = labels.where("good is not null").groupBy("doc_id").agg(F.avg(F.col("good").cast("double")).alias("good"))
+    sites = (docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path")).join(known, "doc_id", "left")
+             .withColumn("fold", _fold("doc_id")))
+    rates = stored(site_rates(sites), "site-rates").select(
+        F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("fold").alias("_fold"), F.col("rate").alias("_rate"))
     text = docs.withColumn("evidence", _evidence(model, F.col("text")))
-    scored = text.select(F.col(host).alias("host"), F.col(path).alias("path"), _chance(F.col("evidence")).alias("p"))
-    rates = stored(site_rates(scored), "site-rates").select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("rate").alias("_rate"))
-    joined = text.join(rates, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")), "left")
+    joined = text.join(rates, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path"))
+                       & (_fold("doc_id") == F.col("_fold")), "left")
     odds = F.col("evidence") - F.lit(model.base) + _log_odds(F.col("_rate"))
     return (joined.withColumns({"site_rate": F.col("_rate"), "probability": _chance(odds),
-                                "keep": _chance(odds) >= least}).drop("_host", "_path", "_rate"))
+                                "keep": _chance(odds) >= least}).drop("_host", "_path", "_fold", "_rate"))
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
