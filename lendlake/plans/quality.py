@@ -4,7 +4,8 @@ return the violating rows, plus a nightly audit of counts and a checked load.
 Each check reads only the columns it tests.  Per-row checks (nulls, widths,
 formats) are one projection and an ``explode`` of the failing column names;
 key and uniqueness checks are a grouped count; references are anti-joins
-against the distinct parent keys.
+against the parent keys.  Large tables are dealt by the key that is checked,
+so that a task's memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import columns as C
 from lendlake.sources import schema as S
-from lendlake.sources.tables import Library, read_table, save_table, saved, table_path
+from lendlake.sources.tables import Library, dealt, read_table, save_table, saved, table_path
 
 MEMBER_TABLES = ("members", "archived_members")
 
@@ -145,13 +146,15 @@ CHECK_FOREIGN_KEYS_SQL = _sql_union([_fk_sql(*r) for r in REFERENCES])
 def check_foreign_keys(lib: Library) -> DataFrame:
     """Rows whose non-null reference has no parent row or code, for all nine references."""
     frames = []
+    sizes = {t: lib[t].count() for r in REFERENCES if r[2] for t in (r[0], r[2])}
     for child, col, parent, pkey, codes in REFERENCES:
-        rows = lib[child].where(F.col(col).isNotNull())
+        rows = lib[child].where(F.col(col).isNotNull()).select(S.KEYS[child], col)
         if parent is None:
             bad = rows.where(~F.col(col).isin(list(codes)))
         else:
+            most = max(sizes[child], sizes[parent])
             keys = lib[parent].select(F.col(pkey).alias("_parent")).where(F.col("_parent").isNotNull())
-            bad = rows.join(keys.distinct(), rows[col] == F.col("_parent"), "left_anti")
+            bad = dealt(rows, most, col).join(dealt(keys, most, "_parent"), F.col(col) == F.col("_parent"), "left_anti")
         frames.append(bad.select(F.lit(child).alias("child_table"),
                                  F.col(S.KEYS[child]).cast("long").alias("child_key"),
                                  F.lit(col).alias("column_name"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake import jobs
 from lendlake.plans import quality
+from lendlake.sources import tables
 from lendlake.sources.tables import Library
 from oracle import assert_same
 
@@ -92,3 +93,14 @@ def test_quarantine_is_written(spark, odd, tmp_path):
     loaded.write_quarantine(str(tmp_path / "quarantine"))
     back = spark.read.parquet(str(tmp_path / "quarantine"))
     assert back.count() == loaded.quarantine.count() and set(back.columns) == {"table_name", "row_key", "reason", "row"}
+
+
+def test_large_tables_are_checked_in_tasks_of_bounded_size(spark, medium, monkeypatch):
+    lib = Library.open(spark, medium)
+    whole = quality.check_foreign_keys(lib).collect()
+    monkeypatch.setattr(tables, "TASK_ROWS", 1_000)
+    bounded = quality.check_foreign_keys(lib)
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, whole))
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert f"{-(-lib.loans.count() // 1_000)}), REPARTITION_BY_NUM" in plan
+    assert "HashAggregate" not in plan
