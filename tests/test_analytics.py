@@ -81,3 +81,18 @@ def test_fine_ledger_runs_by_day_then_fines_first(spark):
                    (1, D(2024, 1, 20), "fine", 2, Decimal("1.70")),
                    (1, D(2024, 1, 25), "payment", 2, Decimal("0.70")),
                    (3, D(2024, 1, 26), "payment", 3, Decimal("-0.30"))]
+
+
+def test_days_on_loan_are_merged_without_listing_them(spark, medium):
+    found = trends.copy_utilisation(Library.open(spark, medium))
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_on_loan_at_the_edges_of_the_year_and_of_the_calendar_words(spark):
+    day = dt.date(2024, 1, 1)
+    spans = [(1, -5, 1), (1, 0, 62), (1, 61, 63), (2, 62, 124), (2, 365, 400), (3, -9, 500), (4, 366, 370), (4, 7, 7)]
+    loans = spark.createDataFrame([(i, day + dt.timedelta(s), day + dt.timedelta(e)) for i, s, e in spans],
+                                  "item_id long, date_taken_out date, date_returned date")
+    copies = spark.createDataFrame([(i,) for i in range(1, 6)], "item_id long")
+    found = trends.copy_utilisation(Library(spark, None, {"loans": loans, "copies": copies}))
+    assert {r["item_id"]: r["days_on_loan"] for r in found.collect()} == {1: 63, 2: 63, 3: 366, 4: 0, 5: 0}
