@@ -197,42 +197,58 @@ def _differences(percent: int):
     """How each set differs from its hub, if they share half of their shingles or more.
 
     ``differences`` has the shingles that only the set has, then those that only the hub has, marked
-    by inverted bits. ``probes`` is how many of the first to look up, see :func:`_pairs_within_groups`.
+    by inverted bits. ``probes`` and ``reach`` are how many of them to look up and to be found by, see
+    :func:`_pairs_within_groups`.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near, linked, probes, differences = [], [], [], []
+            near, linked, counts, differences = [], [], [], []
             for a, b in zip(batch["a_shingles"], batch["b_shingles"]):
                 own, hub = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 extra, missing = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, hub), (hub, own)))
                 both, every = len(own) - len(extra), len(own) + len(missing)
                 near.append(2 * both >= every)
                 if near[-1]:
+                    apart = len(extra) + len(missing)
                     linked.append(100 * both >= percent * every)
-                    probes.append(len(extra) + len(missing) - (percent * len(extra) + 100 * len(missing)) // (100 + percent))
+                    probes = apart - (percent * len(extra) + 100 * len(missing)) // (100 + percent)
+                    beyond = apart * (100 + percent) - (len(own) + len(hub)) * (100 - percent)
+                    counts.append((len(own), probes, apart - max(-(-beyond // (2 * (100 + percent))), 1) + 1))
                     differences.append(np.concatenate([extra, ~missing]).view(np.int64))
+            sizes = np.array(counts, dtype=np.int32).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["set_id", "label", "hub"]).filter(pa.array(near, pa.bool_())).columns, pa.array(linked, pa.bool_()),
-                 pa.array(probes, pa.int32()), pa.array(differences, pa.list_(pa.int64()))],
-                ["set_id", "label", "hub", "linked", "probes", "differences"])
+                 *map(pa.array, sizes.T.copy()), pa.array(differences, pa.list_(pa.int64()))],
+                ["set_id", "label", "hub", "linked", "n", "probes", "reach", "differences"])
 
     return run
 
 
-def _pairs_within_groups(held: DataFrame) -> DataFrame:
+def _pairs_within_groups(held: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with one hub that may link although not both link with the hub.
 
     Take sets x and y that differ from hub h by the shingles they lack and those they add. If x and y
     link and x does not link with h, then x and y share more than g(y) differences, where g weighs
     what y lacks by 100 / (100 + percent) and what it adds by percent / (100 + percent). So one of any |differences| -
-    floor(g(y)) differences of y is also one of x. Looking up the added ones first finds few others: copies
-    of one text seldom add the same, while many of them lack the same.
+    floor(g(y)) differences of y is also one of x, and x is found by its first ``reach`` for the same reason.
+    The differences that fewest sets of the group have come first: where the hub is a copy too, all others
+    differ from it by its own changes, which tell nothing. The places of a shared difference in x and y bound
+    how many more they can share, and their sizes tell how many they must.
     """
-    each = held.select("set_id", "label", "hub", "linked", "probes", F.posexplode("differences").alias("at", "token"))
-    x = each.where(~F.col("linked")).select("hub", "token", F.col("set_id").alias("src"), "label")
-    y = each.where("at < probes").select("hub", "token", F.col("set_id").alias("dst"), F.col("label").alias("other"))
-    return (x.join(y, ["hub", "token"]).where("label <> other")
+    sides = ["set_id", "label", "hub", "linked", "n", "probes", "reach"]
+    each = held.select(*sides, F.explode("differences").alias("token"))
+    holders = each.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("holders"))
+    ranked = (each.join(holders, ["hub", "token"]).groupBy(*sides)
+              .agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("d"))
+              .select(*sides, F.size("d").alias("apart"), F.posexplode("d").alias("at", "d")).where("d.holders > 1")
+              .withColumns({"token": F.col("d.token"), "rest": F.col("apart") - F.col("at"),
+                            "beyond": F.col("apart") * (100 + percent) - F.col("n") * (100 - percent)}))
+    x = ranked.where("not linked and at < reach").select("hub", "token", F.col("set_id").alias("src"), "label", "rest", "beyond")
+    y = ranked.where("at < probes").select("hub", "token", F.col("set_id").alias("dst"), F.col("label").alias("other"),
+                                           F.col("rest").alias("other_rest"), F.col("beyond").alias("other_beyond"))
+    enough = F.least("rest", "other_rest") * (2 * (100 + percent)) >= F.col("beyond") + F.col("other_beyond")
+    return (x.join(y, ["hub", "token"]).where((F.col("label") != F.col("other")) & enough)
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
 
 
@@ -251,7 +267,7 @@ def _remaining_pairs(postings: DataFrame, shingles: DataFrame, percent: int) ->
     held = stored(hubs.join(shingles.withColumnRenamed("shingles", "a_shingles"), "set_id")
                   .join(shingles.select(F.col("set_id").alias("hub"), F.col("shingles").alias("b_shingles")), "hub")
                   .select("set_id", "label", "hub", "a_shingles", "b_shingles")
-                  .mapInArrow(_differences(percent), "set_id long, label long, hub long, linked boolean, probes int, differences array<long>"),
+                  .mapInArrow(_differences(percent), "set_id long, label long, hub long, linked boolean, n int, probes int, reach int, differences array<long>"),
                   "hub-differences")
     p = (p.drop("top").join(held.select("set_id", "hub"), "set_id", "left")
          .withColumn("hub", F.coalesce("hub", "set_id")))
@@ -264,7 +280,7 @@ def _remaining_pairs(postings: DataFrame, shingles: DataFrame, percent: int) ->
                .groupBy(F.col("set_id").alias("src"), "dst", "n", "m").agg(F.count(F.lit(1)).alias("common"))
                .where(_reaches(percent)).select("src", "dst"))
     with_hub = held.where("linked and set_id <> hub").select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
-    return between.unionByName(_pairs_within_groups(held)).unionByName(with_hub)
+    return between.unionByName(_pairs_within_groups(held, percent)).unionByName(with_hub)
 
 
 def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 import re
 
-from lendlake.llm.jaccard_join import near_duplicate_groups
+import numpy as np
+
+from lendlake.llm.jaccard_join import _differences, _pairs_within_groups, near_duplicate_groups
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -115,3 +117,27 @@ def test_linked_sets_share_what_the_lookup_needs():
             assert set(looked_up) & ((x - hub) | {~m for m in hub - x})
             found += 1
     assert found > 500
+
+
+def test_copies_of_an_absent_text_are_not_paired_with_each_other(spark):
+    """The hub is a copy too, so all others differ from it by its own changes; only links and few other pairs may be looked at."""
+    pick = random.Random(13)
+
+    def copy(changes):
+        return (set(range(150)) - set(pick.sample(range(150), changes))) | {pick.randrange(10**3, 10**9) for _ in range(changes)}
+
+    sets = [copy(6), *(copy(pick.randrange(11, 16)) for _ in range(300))]
+    sets += [s - set(pick.sample(sorted(s), 5)) for s in sets[1:61]]
+    packed = [np.sort(np.array(list(s), dtype=np.uint64)).tobytes() for s in sets]
+    held = spark.createDataFrame([(k, k, 0, bytearray(b), bytearray(packed[0])) for k, b in enumerate(packed)],
+                                 "set_id long, label long, hub long, a_shingles binary, b_shingles binary")
+    held = held.mapInArrow(_differences(80), "set_id long, label long, hub long, linked boolean, n int, probes int, reach int, "
+                                             "differences array<long>")
+    got = {(r["src"], r["dst"]) for r in _pairs_within_groups(held, 80).collect()}
+
+    def link(a, b):
+        return 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+
+    wanted = {(a, b) for b in range(len(sets)) for a in range(1, b) if link(a, b) and not (link(a, 0) and link(b, 0))}
+    assert len(wanted) >= 60 and wanted <= got
+    assert len(got) < 0.2 * len(sets) ** 2 / 2
