@@ -22,6 +22,8 @@ from lendlake.llm.words import Words, slices
 from lendlake.sources.tables import stored, table_path
 
 SAMPLE_ROWS = 10_000
+#: Labelled rows whose features are added up at a time, which bounds the memory for it.
+_PART_ROWS = 250
 FOLDS = 5
 MOST_STRENGTH = 1000.0
 _WORD_CELLS = 1 << 17
@@ -93,18 +95,27 @@ def train(labelled: DataFrame, rounds: int = 120, step: float = 0.05, decay: flo
     weights = np.zeros(_WORD_CELLS + _RATIOS + _PAIRS)
     bias = base
     if len(set(good)) == 2:
-        cell = np.concatenate([np.frombuffer(r["cells"], "<i4") for r in rows])
-        value = np.concatenate([np.frombuffer(r["values"], "<f4") for r in rows])
-        row = np.repeat(np.arange(len(rows)), [len(r["cells"]) // 4 for r in rows])
-        del rows
+        parts = []
+        while rows:
+            some = rows[-_PART_ROWS:]
+            del rows[-_PART_ROWS:]
+            parts.append((np.array([r["good"] for r in some], dtype=np.float64), [len(r["cells"]) // 4 for r in some],
+                          np.frombuffer(b"".join(r["cells"] for r in some), "<i4"),
+                          np.frombuffer(b"".join(r["values"] for r in some), "<f4")))
+        del some
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for k in range(1, rounds + 1):
-            score = bias + np.bincount(row, value * weights[cell], len(good))
-            miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - good
-            slope = np.bincount(cell, value * miss[row], len(weights)) / len(good) + decay * weights
+            slope, missed = np.zeros_like(weights), 0.0
+            for truth, sizes, cell, value in parts:
+                row = np.repeat(np.arange(len(truth)), sizes)
+                score = bias + np.bincount(row, value * weights[cell], len(truth))
+                miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - truth
+                slope += np.bincount(cell, value * miss[row], len(weights))
+                missed += miss.sum()
+            slope = slope / len(good) + decay * weights
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             weights -= step * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-6)
-            bias -= step * miss.mean()
+            bias -= step * missed / len(good)
     words = weights[:_WORD_CELLS + _RATIOS].astype(np.float32)
     return TextModel(words, weights[_WORD_CELLS + _RATIOS:].astype(np.float32), bias, base)
 

@@ -1,11 +1,12 @@
 """The quality classifier on held-out rows, sparse sites and odd input. All texts are made up."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm.quality import judge_documents, site_rates, usable_labels
+from lendlake.llm.quality import judge_documents, site_rates, train, usable_labels
 
 SCHEMA = "doc_id long, text string, source string, lang string, keep string"
 
@@ -70,3 +71,16 @@ def test_odd_rows(spark):
     some = spark.createDataFrame([(1, 1, None), (2, None, 0), (3, 0, 1)], "doc_id long, quality int, toxic int")
     assert judge_documents(docs, usable_labels(some)).where(F.col("probability").isNull()).count() == 0
     assert judge_documents(docs.limit(0), usable_labels(some)).collect() == []
+
+
+def test_training_needs_little_more_memory_than_its_features(spark):
+    """2.5 million features of 8 bytes; sums over all of them at once took 130 MB."""
+    rows = spark.range(2500).selectExpr("translate(concat_ws(' ', transform(sequence(1, 1000), k -> string(k * 7919 + id))), '0123456789', 'abcdefghij') AS text", "id % 2 = 0 AS good")
+    tracemalloc.start()
+    try:
+        model = train(rows, rounds=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.words.any()
+    assert peak < 60e6
