@@ -4,6 +4,7 @@ import pytest
 
 from lendlake import jobs
 from lendlake.plans import reports
+from lendlake.sources import schema as S
 from lendlake.sources.tables import Library
 from oracle import assert_same
 
@@ -96,3 +97,11 @@ def test_moments_do_not_depend_on_the_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert seen[0] == seen[1]
+
+
+def test_all_loans_join_the_wide_catalogue_last(spark):
+    """Joined earlier, titles and authors would be shuffled again with every loan."""
+    lib = Library(spark, None, {name: spark.createDataFrame([], schema) for name, schema in S.STATE_TABLES.items()})
+    plan = reports.loan_history_all_loans(lib)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 3 and "item_id" in joins[0]
