@@ -65,15 +65,17 @@ CHECK_PRIMARY_KEYS_SQL = _sql_union(
        "(SELECT DISTINCT member_id FROM members WHERE member_id IN (SELECT member_id FROM archived_members))"])
 
 
+def _faulty_keys(rows: DataFrame, table: str) -> DataFrame:
+    """(table_name, key_value, occurrences) of the keys of ``rows`` that are null or repeated."""
+    keys = rows.select(F.col(S.KEYS[table]).alias("key_value"))
+    return (dealt(keys, keys.count(), "key_value").groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+            .where((F.col("occurrences") > 1) | F.col("key_value").isNull())
+            .select(F.lit(table).alias("table_name"), "key_value", "occurrences"))
+
+
 def check_primary_keys(lib: Library) -> DataFrame:
     """Key values that are null or repeated, and member ids both current and archived."""
-    frames = []
-    for table in S.STATE_TABLES:
-        key = S.KEYS[table]
-        frames.append(lib[table].groupBy(F.col(key).alias("key_value"))
-                      .agg(F.count(F.lit(1)).alias("occurrences"))
-                      .where((F.col("occurrences") > 1) | F.col("key_value").isNull())
-                      .select(F.lit(table).alias("table_name"), "key_value", "occurrences"))
+    frames = [_faulty_keys(lib[table], table) for table in S.STATE_TABLES]
     both = (lib.members.select(F.col("member_id").alias("key_value")).where(F.col("key_value").isNotNull())
             .distinct()
             .join(lib.archived_members.select(F.col("member_id").alias("key_value")), "key_value", "left_semi")

@@ -104,3 +104,17 @@ def test_large_tables_are_checked_in_tasks_of_bounded_size(spark, medium, monkey
     plan = bounded._jdf.queryExecution().executedPlan().toString()
     assert f"{-(-lib.loans.count() // 1_000)}), REPARTITION_BY_NUM" in plan
     assert "HashAggregate" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_of_large_tables_are_counted_in_tasks_of_bounded_size(spark, medium, monkeypatch):
+    lib = Library.open(spark, medium)
+    lib = lib.replace(loans=lib.loans.unionByName(lib.loans.limit(5)))
+    whole = quality.check_primary_keys(lib).collect()
+    monkeypatch.setattr(tables, "TASK_ROWS", 1_000)
+    bounded = quality.check_primary_keys(lib)
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, whole))
+    assert f"{-(-lib.loans.count() // 1_000)}), REPARTITION_BY_NUM" in _plan(bounded)
