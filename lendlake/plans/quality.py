@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import columns as C
 from lendlake.sources import schema as S
-from lendlake.sources.tables import Library, dealt, read_table, save_table, saved, table_path
+from lendlake.sources.tables import Library, dealt, read_table, save_table, saved, stored, table_path
 
 MEMBER_TABLES = ("members", "archived_members")
 
@@ -269,19 +269,21 @@ class LoadedSnapshot:
     def write(self, folder: str) -> DataFrame:
         """Writes the kept rows as ``<folder>/<table>.parquet``, which opens as a library, and the
         rows set aside as ``<folder>/quarantine``. Returns the counts per table of what was written."""
-        aside = saved(self.quarantine, f"{folder}/quarantine").select("table_name", F.lit(0).alias("kept"))
-        kept = [saved(self.tables[t], table_path(folder, t)).select(F.lit(t).alias("table_name"), F.lit(1).alias("kept"))
-                for t in S.STATE_TABLES]
-        names = self.summary.sparkSession.createDataFrame([(t,) for t in S.STATE_TABLES], "table_name string")
-        return (names.join(_union([aside, *kept]), "table_name", "left").groupBy("table_name")
-                .agg(F.count("kept").alias("rows_read"), F.count_if(F.col("kept") == 1).alias("rows_kept"),
-                     F.count_if(F.col("kept") == 0).alias("rows_set_aside")))
-
-
-def _screen(df: DataFrame, table: str) -> DataFrame:
+        aside = (saved(self.quarantine, f"{folder}/quarantine").groupBy("table_name")
+                 .agg(F.lit(0).cast("long").alias("kept"), F.count(F.lit(1)).alias("aside")))
+        # A count without groups has a row for an empty table too.
+        kept = [saved(self.tables[t], table_path(folder, t)).agg(F.count(F.lit(1)).alias("kept"))
+                .select(F.lit(t).alias("table_name"), "kept", F.lit(0).cast("long").alias("aside")) for t in S.STATE_TABLES]
+        return (_union([aside, *kept]).groupBy("table_name")
+                .agg(F.sum(F.col("kept") + F.col("aside")).alias("rows_read"), F.sum("kept").alias("rows_kept"),
+                     F.sum("aside").alias("rows_set_aside")))
+
+
+def _screen(df: DataFrame, table: str, faulty: DataFrame) -> DataFrame:
+    """``df`` with the reason to set a row aside, if any; ``faulty`` are the tables' :func:`_faulty_keys`."""
     key = S.KEYS[table]
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select(F.col(key).alias("_dup"), F.lit(True).alias("_repeated")))
+    repeated = (faulty.where((F.col("table_name") == table) & F.col("key_value").isNotNull())
+                .select(F.col("key_value").alias("_dup"), F.lit(True).alias("_repeated")))
     flagged = df.join(repeated, df[key] == repeated["_dup"], "left").drop("_dup")
     reason = F.when(F.col(key).isNull(), F.lit("null key")).when(
         F.coalesce("_repeated", F.lit(False)), F.lit("repeated key"))
@@ -296,11 +298,16 @@ def load_snapshot(spark: SparkSession, folder: str) -> LoadedSnapshot:
     A missing column raises ``ValueError``.  A row is set aside when its key
     is null or repeated (every row of a repeated key) or a required column is
     null; references, formats and widths are checked elsewhere.
+
+    The faulty keys are few and are stored first, so Spark can send them to the
+    tables' rows instead of sorting whole tables by key.
     """
     kept: dict[str, DataFrame] = {}
     quarantine, summary = [], []
-    for table in S.STATE_TABLES:
-        screened = _screen(read_table(spark, folder, table, strict=True), table)
+    tables = {t: read_table(spark, folder, t, strict=True) for t in S.STATE_TABLES}
+    faulty = stored(_union([_faulty_keys(rows, t) for t, rows in tables.items()]), "faulty-keys")
+    for table, rows in tables.items():
+        screened = _screen(rows, table, faulty)
         kept[table] = screened.where(F.col("_reason").isNull()).drop("_reason")
         bad = screened.where(F.col("_reason").isNotNull())
         quarantine.append(bad.select(F.lit(table).alias("table_name"),

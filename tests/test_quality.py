@@ -118,3 +118,9 @@ def test_keys_of_large_tables_are_counted_in_tasks_of_bounded_size(spark, medium
     bounded = quality.check_primary_keys(lib)
     assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, whole))
     assert f"{-(-lib.loans.count() // 1_000)}), REPARTITION_BY_NUM" in _plan(bounded)
+
+
+def test_loaded_rows_are_neither_sorted_by_key_nor_joined_to_be_counted(spark, medium, tmp_path):
+    loaded = quality.load_snapshot(spark, medium)
+    assert "hashpartitioning(loan_id" not in _plan(loaded.tables.loans)
+    assert "Join" not in _plan(loaded.write(str(tmp_path / "loaded")))
