@@ -8,6 +8,7 @@ import pytest
 from lendlake import jobs
 from lendlake.plans import fines, trends
 from lendlake.sources import schema as S
+from lendlake.sources import tables
 from lendlake.sources.tables import Library
 from oracle import assert_same
 
@@ -96,3 +97,12 @@ def test_days_on_loan_at_the_edges_of_the_year_and_of_the_calendar_words(spark):
     copies = spark.createDataFrame([(i,) for i in range(1, 6)], "item_id long")
     found = trends.copy_utilisation(Library(spark, None, {"loans": loans, "copies": copies}))
     assert {r["item_id"]: r["days_on_loan"] for r in found.collect()} == {1: 63, 2: 63, 3: 366, 4: 0, 5: 0}
+
+
+@pytest.mark.parametrize("name", ["monthly_circulation_by_type"])
+def test_borrowers_of_large_tables_are_counted_in_tasks_of_bounded_size(spark, medium, monkeypatch, name):
+    monkeypatch.setattr(tables, "TASK_ROWS", 1_000)
+    counted = getattr(jobs, name)(spark, medium)
+    assert_same(counted, getattr(trends, name.upper() + "_SQL"), medium)
+    loans = Library.open(spark, medium).loans.count()
+    assert f"{-(-loans // 1_000)}), REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()
