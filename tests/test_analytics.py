@@ -99,7 +99,7 @@ def test_days_on_loan_at_the_edges_of_the_year_and_of_the_calendar_words(spark):
     assert {r["item_id"]: r["days_on_loan"] for r in found.collect()} == {1: 63, 2: 63, 3: 366, 4: 0, 5: 0}
 
 
-@pytest.mark.parametrize("name", ["monthly_circulation_by_type"])
+@pytest.mark.parametrize("name", ["monthly_circulation_by_type", "join_cohort_activity"])
 def test_borrowers_of_large_tables_are_counted_in_tasks_of_bounded_size(spark, medium, monkeypatch, name):
     monkeypatch.setattr(tables, "TASK_ROWS", 1_000)
     counted = getattr(jobs, name)(spark, medium)
