@@ -162,3 +162,7 @@ def test_co_borrowed_titles_against_brute_force(spark):
     assert expected
     pairs = links.co_borrowed_titles(lib, min_members=3, max_titles_per_member=10)
     assert {tuple(r) for r in pairs.collect()} == expected
+
+
+def test_co_borrowed_titles_reads_loans_once(spark, small):
+    assert not [f for f in jobs.co_borrowed_titles(spark, small).inputFiles() if "/loans.parquet" in f]
