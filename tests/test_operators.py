@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from lendlake.functions import columns as C
+from lendlake.operators import ordering
 from lendlake.operators.ordering import assign_ids, prior_max
 from lendlake.operators.requests import earliest_where, first_failure, has_match
 
@@ -76,3 +77,8 @@ def test_simple_lower_and_age(spark):
 def test_iso_date_parsing(spark):
     df = spark.createDataFrame([(" 2020-01-05 ",), ("05/01/2020",), ("",), ("1990-02-30",), (None,), ("2020-1-5",)], "t string")
     assert [r[0] for r in df.select(C.iso_date("t")).collect()] == [dt.date(2020, 1, 5), None, None, None, None, None]
+
+
+def test_half_a_million_requests_are_numbered_in_several_tasks(spark):
+    cuts = ordering._splits(spark.range(500_001).toDF("seq"), "seq", ordering.ROWS_PER_RANGE)
+    assert cuts is not None and len(cuts) >= 3
