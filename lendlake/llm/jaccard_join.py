@@ -92,9 +92,9 @@ def _summary(size: int):
 
 
 def _postings(size: int, frequent: np.ndarray):
-    """(token, set_id, n, rank) for the prefix of each set, once per set and task.
+    """(token, set_id, n) for the prefix of each set, once per set and task.
 
-    Sets are ordered by hash with the frequent shingles last; ``rank`` counts from 0.
+    Sets are ordered by hash with the frequent shingles last.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +114,8 @@ def _postings(size: int, frequent: np.ndarray):
                     new[r] = True
             take = new[row] & (rank < prefix_length(count)[row])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[take].view(np.int64)), pa.array(ids[row[take]]), pa.array(count[row[take]]),
-                 pa.array(rank[take].astype(np.int32))], ["token", "set_id", "n", "rank"])
+                [pa.array(hashes[take].view(np.int64)), pa.array(ids[row[take]]), pa.array(count[row[take]])],
+                ["token", "set_id", "n"])
 
     return run
 
@@ -252,53 +252,78 @@ def _pairs_within_groups(held: DataFrame, percent: int) -> DataFrame:
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted sets as lists of numbers, for Spark to look into."""
+    for batch in batches:
+        tokens = [np.frombuffer(x.as_buffer(), np.int64) for x in batch["shingles"]]
+        yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(tokens, pa.list_(pa.int64()))], ["set_id", "tokens"])
+
+
+def _pairs_between_groups(sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with different hubs that may link; ``sets`` has (set_id, n, label, hub).
+
+    The whole sets are ordered anew, with the shingles first that fewest of ``sets`` have. Two sets that link
+    share at least ``percent`` % of the larger one, so the first shingle they share comes within the rest of
+    both, and its places bound how many more they can share. Copies that have many changes of their own begin
+    with these, which no other set has, and so a large group of them is not paired member by member.
+    """
+    each = (shingles.join(sets.select("set_id"), "set_id", "left_semi").select("set_id", "shingles")
+            .mapInArrow(_listed, "set_id long, tokens array<long>").select("set_id", F.explode("tokens").alias("token")))
+    holders = each.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = (each.join(holders, "token").groupBy("set_id")
+              .agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("d")))
+    own = F.col("n") - F.size("d")
+    first = F.greatest(F.floor(F.col("n") * (100 - percent) / 100) + 1 - own, F.lit(0)).cast("int")
+    x = stored(shared.join(sets, "set_id")
+               .select("set_id", "n", "label", "hub", F.size("d").alias("shared"), F.posexplode(F.slice("d", 1, first)).alias("at", "d"))
+               .select("d.token", F.col("set_id").alias("src"), "n", "label", "hub", (F.col("shared") - F.col("at")).alias("rest")),
+               "rare-shingles")
+    y = x.select("token", F.col("src").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"),
+                 F.col("hub").alias("other_hub"), F.col("rest").alias("other_rest"))
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    apart = (F.col("label") != F.col("other")) & (F.col("hub") != F.col("other_hub"))
+    return x.join(y, "token").where((F.col("src") < F.col("dst")) & apart & enough).select("src", "dst").distinct()
+
+
 def _remaining_pairs(postings: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets of different components that can still link.
 
     Sets are grouped by the most central set on their lists. Within a group they meet by what sets them
     apart from it, so a large group of texts near the threshold is not paired member by member. Sets of
-    different groups meet on their lists, where a shingle's ranks in two sets bound what they
-    share before and after it.
+    different groups meet on the rarest shingles of the whole sets.
     """
     mixed = (postings.groupBy("token").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.max(F.struct("central", "set_id")).alias("top"))
              .where("a <> b").select("token", "top"))
-    p = stored(postings.join(mixed, "token"), "mixed-lists")
-    hubs = p.groupBy("set_id", "label").agg(F.max("top").alias("top")).select("set_id", "label", F.col("top.set_id").alias("hub"))
-    held = stored(hubs.join(shingles.withColumnRenamed("shingles", "a_shingles"), "set_id")
+    hubs = stored(postings.join(mixed, "token").groupBy("set_id", "n", "label").agg(F.max("top").alias("top"))
+                  .select("set_id", "n", "label", F.col("top.set_id").alias("hub")), "hubs")
+    held = stored(hubs.drop("n").join(shingles.withColumnRenamed("shingles", "a_shingles"), "set_id")
                   .join(shingles.select(F.col("set_id").alias("hub"), F.col("shingles").alias("b_shingles")), "hub")
                   .select("set_id", "label", "hub", "a_shingles", "b_shingles")
                   .mapInArrow(_differences(percent), "set_id long, label long, hub long, linked boolean, n int, probes int, reach int, differences array<long>"),
                   "hub-differences")
-    p = (p.drop("top").join(held.select("set_id", "hub"), "set_id", "left")
-         .withColumn("hub", F.coalesce("hub", "set_id")))
-    q = p.select("token", F.col("set_id").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"),
-                 F.col("rank").alias("at"), F.col("hub").alias("other_hub"))
-    most = F.least("rank", "at") + 1 + F.least(F.col("n") - F.col("rank"), F.col("m") - F.col("at")) - 1
-    near = most * (100 + percent) >= (F.col("n") + F.col("m")) * percent
-    apart = (F.col("label") != F.col("other")) & (F.col("hub") != F.col("other_hub"))
-    between = (p.join(q, "token").where((F.col("set_id") < F.col("dst")) & apart & near)
-               .groupBy(F.col("set_id").alias("src"), "dst", "n", "m").agg(F.count(F.lit(1)).alias("common"))
-               .where(_reaches(percent)).select("src", "dst"))
+    sets = (hubs.drop("hub").join(held.select("set_id", "hub"), "set_id", "left")
+            .withColumn("hub", F.coalesce("hub", "set_id")))
     with_hub = held.where("linked and set_id <> hub").select(F.col("set_id").alias("src"), F.col("hub").alias("dst"))
-    return between.unionByName(_pairs_within_groups(held, percent)).unionByName(with_hub)
+    return (_pairs_between_groups(sets, shingles, percent)
+            .unionByName(_pairs_within_groups(held, percent)).unionByName(with_hub))
 
 
 def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:
     """The postings with each set's component so far as ``label``."""
     parts = connected_components(links).withColumnRenamed("node", "set_id")
     return (postings.drop("label").join(parts, "set_id", "left")
-            .select("token", "set_id", "n", "rank", "central", F.coalesce("label", "set_id").alias("label")))
+            .select("token", "set_id", "n", "central", F.coalesce("label", "set_id").alias("label")))
 
 
 def _candidates(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Postings (token, set_id, n, rank, central) of the sets that may link with another.
+    """Postings (token, set_id, n, central) of the sets that may link with another.
 
     Shingles of one set alone are left out; so is a set with fewer shared
     shingles in its prefix than any partner of a possible size would need. A set is
     the more ``central`` the longer the lists it is on: most so the text that a
     group of near copies was made from.
     """
-    postings = texts.mapInArrow(_postings(size, frequent), "token long, set_id long, n long, rank int")
+    postings = texts.mapInArrow(_postings(size, frequent), "token long, set_id long, n long")
     short_id = F.shiftright("set_id", 24)
     shared = (postings.groupBy("token").agg(F.min(short_id).alias("a"), F.max(short_id).alias("b"))
               .where("a <> b").select("token"))

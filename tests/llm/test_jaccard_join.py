@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from lendlake.llm.jaccard_join import _differences, _pairs_within_groups, near_duplicate_groups
+from lendlake.llm.jaccard_join import _candidates, _differences, _pairs_within_groups, _remaining_pairs, _set_ids, near_duplicate_groups, shingle_sets
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -141,3 +143,26 @@ def test_copies_of_an_absent_text_are_not_paired_with_each_other(spark):
     wanted = {(a, b) for b in range(len(sets)) for a in range(1, b) if link(a, b) and not (link(a, 0) and link(b, 0))}
     assert len(wanted) >= 60 and wanted <= got
     assert len(got) < 0.2 * len(sets) ** 2 / 2
+
+
+def test_loosely_related_copies_are_not_paired_with_each_other(spark):
+    """Copies that share half of their shingles have no common hub; only those that link may be paired."""
+    pick = random.Random(14)
+    rows = []
+    for copy in range(200):
+        own = pick.sample(range(20), 4)
+        words = [f"c{copy}p{k}w{j}" if k in own else f"p{k}w{j}" for k in range(20) for j in range(25)]
+        rows.append((copy, " ".join(words)))
+        if copy % 10 == 0:
+            rows.append((copy + 1000, " ".join(words[:-9])))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    row, hashes = shingle_sets(pa.array([text for _, text in rows]), 5)
+    set_ids = _set_ids(row, hashes, len(rows))[1].tolist()
+    sets = spark.createDataFrame([(k, bytearray(hashes[row == r].tobytes())) for r, k in enumerate(set_ids)], "set_id long, shingles binary")
+    postings = _candidates(texts, 5, 80, np.zeros(0, np.uint64)).withColumn("label", F.col("set_id"))
+    got = {(r["src"], r["dst"]) for r in _remaining_pairs(postings, sets, 80).collect()}
+    known = [shingles(text) for _, text in rows]
+    wanted = {tuple(sorted((set_ids[a], set_ids[b]))) for b in range(len(rows)) for a in range(b)
+              if 100 * len(known[a] & known[b]) >= 80 * len(known[a] | known[b])}
+    assert len(wanted) == 20 and wanted <= {tuple(sorted(p)) for p in got}
+    assert len(got) < 0.02 * len(rows) ** 2 / 2
